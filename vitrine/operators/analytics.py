@@ -183,6 +183,14 @@ def colors_of_object_sql(artifact_id: int) -> str:
             f"WHERE objectid = {int(artifact_id)}")
 
 
+# The object with the most colour rows (smallest id on ties) and its entries.
+COLORS_OF_BUSIEST_OBJECT_SQL = """
+SELECT objectid, color, spectrum, hue, percent, css3 FROM artifact_colors
+WHERE objectid = (SELECT objectid FROM artifact_colors WHERE objectid >= 1
+                  GROUP BY objectid ORDER BY COUNT(*) DESC, objectid LIMIT 1)
+"""
+
+
 def count_color_entries(colors: DataFrame) -> DataFrame:
     """Number of stored colour rows."""
     return colors.agg(F.count("*").alias("total_colors"))
