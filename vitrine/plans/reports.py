@@ -122,9 +122,15 @@ def dropped_record_counts(spark: SparkSession, store: str) -> DataFrame:
 
 def fetched_media_by_classification(spark: SparkSession, store: str,
                                     runs: list[int] | None = None) -> DataFrame:
-    """Objects and mean media count per record classification, from raw pages."""
+    """Objects and mean media count per record classification, from raw pages.
+
+    Each kept record pairs its own metadata row with its own media row, so an
+    id kept by two fetches counts once per fetch (not once per cross pair).
+    """
+    from pyspark.sql import functions as F
     kept = _kept(spark, store, runs=runs)
-    return A.media_by_classification(R.stage_metadata(kept), R.stage_media(kept))
+    return (kept.groupBy("classification")
+            .agg(F.count("*").alias("total"), F.avg("mediacount").alias("avg_media")))
 
 
 def latest_object_versions(spark: SparkSession, store: str) -> DataFrame:
