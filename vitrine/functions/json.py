@@ -40,9 +40,14 @@ def _kind(value: Column, path: str) -> Column:
 
 
 def is_json_object(value: Column) -> Column:
-    """True when the variant holds a JSON object (``{...}``)."""
-    return F.coalesce(F.startswith(F.schema_of_variant(value), F.lit("OBJECT")),
-                      F.lit(False))
+    """True when the variant holds a JSON object (``{...}``).
+
+    Only objects convert to a struct; the probe field is VARIANT-typed so no
+    member value can make the conversion fail, and only one key is looked up
+    instead of describing the whole object.
+    """
+    probe = F.try_variant_get(value, "$", "struct<is_object_probe: variant>")
+    return F.coalesce(probe.isNotNull(), F.lit(False))
 
 
 def json_bigint(value: Column, path: str = "$") -> Column:

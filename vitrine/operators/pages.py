@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.json import json_int, parse_json_text
+from vitrine.sources.tables import spread_for_cpu
 
 RESPONSE_KEYS = ["run_id", "class_idx", "page", "fetched_at"]
 FETCH_KEYS = ["run_id", "class_idx"]
@@ -63,7 +64,7 @@ def parse_page_envelopes(object_pages: DataFrame) -> DataFrame:
     """
     parsed = parse_json_text(F.col("body"))
     records = records_array(F.col("_doc"))
-    checked = (object_pages
+    checked = (spread_for_cpu(object_pages)
                .select("run_id", "class_idx", "classification_name", "page",
                        "status", "fetched_at", "body", parsed.alias("_doc"))
                .select("run_id", "class_idx", "classification_name", "page",

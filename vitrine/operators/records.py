@@ -32,7 +32,7 @@ from vitrine.operators.pages import (
     records_array,
     select_usable_pages,
 )
-from vitrine.sources.tables import COLOR_COLUMNS, MEDIA_COLUMNS, METADATA_COLUMNS
+from vitrine.sources.tables import COLOR_COLUMNS, MEDIA_COLUMNS, METADATA_COLUMNS, spread_for_cpu
 
 INTEGER_FIELDS = ("id", "accessionyear", "imagecount", "mediacount", "colorcount",
                   "rank", "datebegin", "dateend")
@@ -99,7 +99,7 @@ def usable_records(object_pages: DataFrame, usable_pages: DataFrame | None = Non
         usable_pages = select_usable_pages(parse_page_envelopes(object_pages))
     keys = usable_pages.select(*RESPONSE_KEYS)
     # Only good responses can be usable; the status filter reaches the scan.
-    landed = object_pages.where(F.col("status") == 200).select(
+    landed = spread_for_cpu(object_pages.where(F.col("status") == 200)).select(
         "run_id", "class_idx", "classification_name", "page", "fetched_at", "body")
     records = explode_records(landed).join(keys, RESPONSE_KEYS)
     # Copies of one response yield identical rows; the key includes the join
