@@ -28,6 +28,13 @@ from vitrine.streaming.common import (
 
 RESULT_SCHEMA = "window_start timestamp, status int, responses bigint"
 
+# Reference result over the whole landing table (DuckDB dialect).
+STATUS_BY_HOUR_SQL = """
+SELECT date_trunc('hour', fetched_at) AS window_start, status, COUNT(*) AS responses
+FROM (SELECT DISTINCT run_id, class_idx, page, fetched_at, status FROM object_pages)
+GROUP BY ALL
+"""
+
 
 def status_by_hour_stream(landed: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
     """Streaming counts of distinct responses per (hour window, status)."""
