@@ -84,10 +84,15 @@ def parse_page_envelopes(object_pages: DataFrame) -> DataFrame:
 
 
 def earliest_response_per_page(envelopes: DataFrame) -> DataFrame:
-    """For each (run_id, class_idx, page) the response that landed first."""
+    """For each (run_id, class_idx, page >= 1) the response that landed first.
+
+    Pages below 1 are never requested by a pager and are dropped here, once,
+    so every consumer of this frame shares one identical plan (and Spark
+    reuses its shuffle instead of parsing the bodies again).
+    """
     cols = ["fetched_at", "classification_name", "status", "reason",
             "record_count", "total_pages"]
-    return (envelopes
+    return (envelopes.where(F.col("page") >= 1)
             .groupBy(*PAGE_KEYS)
             .agg(F.min(F.struct(*cols)).alias("_r"))
             .select(*PAGE_KEYS, *[F.col(f"_r.{c}").alias(c) for c in cols]))
@@ -100,7 +105,7 @@ def fetch_cutoffs(pages: DataFrame) -> DataFrame:
     the first page number that never landed, the first bad page, and one past
     the first good page that reaches its own ``info.pages`` (default 1).
     """
-    landed = pages.where(F.col("page") >= 1).select(*PAGE_KEYS)
+    landed = pages.select(*PAGE_KEYS)
     fetches = pages.select(*FETCH_KEYS).distinct()
     # Candidates for the first gap: page 1 and the successor of each landed page.
     candidates = (landed.select(*FETCH_KEYS, (F.col("page") + 1).alias("page"))
@@ -108,13 +113,11 @@ def fetch_cutoffs(pages: DataFrame) -> DataFrame:
     first_missing = (candidates.join(landed, PAGE_KEYS, "left_anti")
                      .groupBy(*FETCH_KEYS).agg(F.min("page").alias("first_missing")))
     pages_default = F.coalesce(F.col("total_pages"), F.lit(1))
-    counted = F.col("page") >= 1
     stops = (pages
              .groupBy(*FETCH_KEYS)
-             .agg(F.min(F.when(counted & F.col("reason").isNotNull(), F.col("page")))
+             .agg(F.min(F.when(F.col("reason").isNotNull(), F.col("page")))
                   .alias("first_bad"),
-                  F.min(F.when(counted & F.col("reason").isNull()
-                               & (F.col("page") >= pages_default),
+                  F.min(F.when(F.col("reason").isNull() & (F.col("page") >= pages_default),
                                F.col("page") + 1)).alias("end_after")))
     return (stops.join(first_missing, FETCH_KEYS, "left")
             .select(*FETCH_KEYS, "first_missing", "first_bad", "end_after",
@@ -130,8 +133,7 @@ def select_usable_pages(envelopes: DataFrame) -> DataFrame:
     pages = earliest_response_per_page(envelopes)
     cutoffs = fetch_cutoffs(pages).select(*FETCH_KEYS, "cutoff")
     return (pages.join(cutoffs, FETCH_KEYS)
-            .where(F.col("reason").isNull() & (F.col("page") >= 1)
-                   & (F.col("page") < F.col("cutoff")))
+            .where(F.col("reason").isNull() & (F.col("page") < F.col("cutoff")))
             .select("run_id", "class_idx", "classification_name", "page",
                     "fetched_at", "record_count",
                     F.coalesce(F.col("total_pages"), F.lit(1)).alias("total_pages")))
@@ -147,29 +149,27 @@ def fetch_stop_report(envelopes: DataFrame) -> DataFrame:
     page, the stop page excluded.
     """
     pages = earliest_response_per_page(envelopes)
-    cutoffs = fetch_cutoffs(pages)
     names = (envelopes.groupBy(*FETCH_KEYS)
              .agg(F.min("classification_name").alias("classification_name")))
+    cutoffs = names.join(fetch_cutoffs(pages), FETCH_KEYS, "left").select(
+        *FETCH_KEYS, "classification_name", "end_after",
+        F.coalesce("cutoff", F.lit(1)).alias("cutoff"))
     usable = (pages.join(cutoffs.select(*FETCH_KEYS, "cutoff"), FETCH_KEYS)
-              .where(F.col("reason").isNull() & (F.col("page") >= 1)
-                     & (F.col("page") < F.col("cutoff"))))
-    per_fetch = (cutoffs.join(
+              .where(F.col("reason").isNull() & (F.col("page") < F.col("cutoff"))))
+    per_fetch = cutoffs.join(
         usable.groupBy(*FETCH_KEYS).agg(F.count("*").alias("usable_pages")),
-        FETCH_KEYS, "left"))
-    last_usable = F.col("cutoff") - 1
-    ended = (F.col("end_after").isNotNull() & (F.col("end_after") == F.col("cutoff")))
-    stop_info = (pages.select(*FETCH_KEYS, F.col("page").alias("stop_page"),
-                              F.col("reason").alias("stop_page_reason")))
-    report = (per_fetch
-              .withColumn("stop_page", F.when(~ended, F.col("cutoff")))
+        FETCH_KEYS, "left")
+    ended = F.col("end_after").isNotNull() & (F.col("end_after") == F.col("cutoff"))
+    stop_info = pages.select(*FETCH_KEYS, F.col("page").alias("stop_page"),
+                             F.col("reason").alias("stop_page_reason"))
+    report = (per_fetch.withColumn("stop_page", F.when(~ended, F.col("cutoff")))
               .join(stop_info, FETCH_KEYS + ["stop_page"], "left"))
-    landed_pages = pages.where(F.col("page") >= 1).select(*PAGE_KEYS)
-    ignored = (landed_pages.join(report.select(*FETCH_KEYS, "cutoff", "stop_page"),
-                                 FETCH_KEYS)
-               .where((F.col("page") > F.col("cutoff") - 1)
+    ignored = (pages.select(*PAGE_KEYS)
+               .join(report.select(*FETCH_KEYS, "cutoff", "stop_page"), FETCH_KEYS)
+               .where((F.col("page") >= F.col("cutoff"))
                       & (F.col("stop_page").isNull() | (F.col("page") != F.col("stop_page"))))
                .groupBy(*FETCH_KEYS).agg(F.count("*").alias("ignored_pages")))
-    return (report.join(ignored, FETCH_KEYS, "left").join(names, FETCH_KEYS)
+    return (report.join(ignored, FETCH_KEYS, "left")
             .select("run_id", "class_idx", "classification_name",
                     F.coalesce("usable_pages", F.lit(0)).cast("int").alias("usable_pages"),
                     F.col("stop_page").cast("int").alias("stop_page"),
