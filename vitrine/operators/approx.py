@@ -1,8 +1,10 @@
 """Approximate aggregates for very large stored tables.
 
-HyperLogLog++ distinct counts and Greenwald-Khanna quantiles keep a small,
-mergeable sketch per group, so each group costs kilobytes of shuffle no matter
-how many rows it holds.
+HyperLogLog distinct counts (Apache DataSketches, built into Spark) and
+Greenwald-Khanna quantiles keep a small, mergeable sketch per group, so each
+group costs kilobytes of shuffle no matter how many rows it holds.  The HLL
+sketch is a binary aggregation buffer, so its size does not inflate generated
+code the way a register-per-field buffer does.
 """
 
 from __future__ import annotations
@@ -10,18 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch: 0.5 %, so a 2 %
-# error is four standard deviations away.
-DISTINCT_RSD = 0.005
+# log2 of the HLL sketch's register count: 2^16 registers give a relative
+# standard error of about 0.4 %, so a 2 % error is five standard errors away.
+DISTINCT_LG_K = 16
 # Quantile sketch accuracy: rank error at most 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct_objects_by_classification(meta: DataFrame,
-                                              rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct ids per classification (HyperLogLog++)."""
+                                              lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Estimated distinct ids per classification (HyperLogLog sketch)."""
     return (meta.groupBy("classification")
-            .agg(F.approx_count_distinct("id", rsd).cast("double").alias("objects")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).cast("double")
+                 .alias("objects")))
 
 
 def approx_accession_year_quantiles(meta: DataFrame,

@@ -93,8 +93,15 @@ def explode_records(responses: DataFrame) -> DataFrame:
     return typed.withColumn("ncolors", F.size("colors").cast("int"))
 
 
-def usable_records(object_pages: DataFrame, usable_pages: DataFrame | None = None) -> DataFrame:
-    """All records of the usable pages, each once, with ``fetched_at`` and ``colors``."""
+def usable_records(object_pages: DataFrame, usable_pages: DataFrame | None = None,
+                   drop_copies: bool = True) -> DataFrame:
+    """All records of the usable pages, with ``fetched_at`` and ``colors``.
+
+    Copies of a landed response yield identical record rows.  With
+    ``drop_copies`` (the default) each record appears once, as counts need;
+    consumers that keep one row per id anyway (keep-first) may pass False and
+    skip that aggregation.
+    """
     if usable_pages is None:
         usable_pages = select_usable_pages(parse_page_envelopes(object_pages))
     keys = usable_pages.select(*RESPONSE_KEYS)
@@ -102,8 +109,10 @@ def usable_records(object_pages: DataFrame, usable_pages: DataFrame | None = Non
     landed = spread_for_cpu(object_pages.where(F.col("status") == 200)).select(
         "run_id", "class_idx", "classification_name", "page", "fetched_at", "body")
     records = explode_records(landed).join(keys, RESPONSE_KEYS)
-    # Copies of one response yield identical rows; the key includes the join
-    # key, so no further exchange is needed.
+    if not drop_copies:
+        return records
+    # The dedup key includes the join key, so a sort-merge join's partitioning
+    # is reused and no further exchange is needed.
     return records.dropDuplicates(RESPONSE_KEYS + ["pos"])
 
 

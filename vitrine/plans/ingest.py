@@ -79,7 +79,7 @@ def _kept_for(object_pages: DataFrame, run_ids=None, classification_name=None) -
         pages = pages.where(F.col("run_id").isin(list(run_ids)))
     if classification_name is not None:
         pages = pages.where(F.col("classification_name") == F.lit(classification_name))
-    return R.keep_first_per_fetch(R.usable_records(pages))
+    return R.keep_first_per_fetch(R.usable_records(pages, drop_copies=False))
 
 
 def ingest_one_classification(spark: SparkSession, object_pages: DataFrame, target,

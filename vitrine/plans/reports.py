@@ -74,11 +74,12 @@ def valid_id_records(spark: SparkSession, store: str) -> DataFrame:
 
 def first_record_per_fetch(spark: SparkSession, store: str) -> DataFrame:
     """First record of every id within each fetch."""
-    return R.first_record_per_fetch(R.usable_records(_pages(spark, store)))
+    return R.first_record_per_fetch(R.usable_records(_pages(spark, store), drop_copies=False))
 
 
 def _kept(spark, store, fetches=None, runs=None):
-    records = R.restrict_fetches(R.usable_records(_pages(spark, store)), fetches, runs)
+    records = R.restrict_fetches(R.usable_records(_pages(spark, store), drop_copies=False),
+                                 fetches, runs)
     return R.keep_first_per_fetch(records)
 
 
