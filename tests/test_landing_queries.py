@@ -28,6 +28,8 @@ CASES = [
     (RP.large_classifications, L.LARGE_CLASSIFICATIONS_SQL),
     (RP.classification_choices, L.CLASSIFICATION_CHOICES_SQL),
     (RP.catalog_vs_fetched_counts, L.CATALOG_VS_FETCHED_COUNTS_SQL),
+    (RP.landing_run_summary, L.LANDING_RUN_SUMMARY_SQL),
+    (RP.stored_classification_coverage, L.STORED_CLASSIFICATION_COVERAGE_SQL),
 ]
 
 

@@ -115,3 +115,23 @@ def catalog_vs_fetched_counts(catalog_records: DataFrame, kept: DataFrame) -> Da
         F.when(F.col("objectcount").isNotNull() & (F.col("objectcount") != 0),
                F.coalesce("fetched_objects", F.lit(0)) / F.col("objectcount"))
         .alias("coverage"))
+
+
+def stored_classification_coverage(catalog_records: DataFrame, meta: DataFrame) -> DataFrame:
+    """Catalog object count against distinct stored ids, per classification name.
+
+    Stored objects are matched by their own ``classification`` field, exactly.
+    Shows how much of each classification the stored tables hold.
+    """
+    catalog = (catalog_records.where(F.col("name").isNotNull())
+               .groupBy("name").agg(F.max("objectcount").alias("objectcount")))
+    stored = (meta.where(F.col("classification").isNotNull())
+              .groupBy(F.col("classification").alias("name"))
+              .agg(F.count_distinct("id").alias("stored_objects")))
+    joined = catalog.join(stored, "name", "full_outer")
+    return joined.select(
+        "name", "objectcount",
+        F.coalesce("stored_objects", F.lit(0)).cast("bigint").alias("stored_objects"),
+        F.when(F.col("objectcount").isNotNull() & (F.col("objectcount") != 0),
+               F.coalesce("stored_objects", F.lit(0)) / F.col("objectcount"))
+        .alias("coverage"))

@@ -295,3 +295,26 @@ SELECT COALESCE(c.name, f.name) AS name, c.objectcount,
             THEN COALESCE(f.fetched_objects, 0) / c.objectcount END AS coverage
 FROM c FULL OUTER JOIN f ON c.name = f.name
 """
+
+LANDING_RUN_SUMMARY_SQL = _with("""
+SELECT l.run_id, e.fetches, l.landed_rows, e.responses, l.landed_rows - e.responses AS copies,
+       e.bad_responses, COALESCE(u.n, 0) AS usable_pages, l.first_landed, l.last_landed
+FROM (SELECT run_id, COUNT(*) AS landed_rows, MIN(fetched_at) AS first_landed,
+             MAX(fetched_at) AS last_landed FROM object_pages GROUP BY run_id) l
+JOIN (SELECT run_id, COUNT(DISTINCT class_idx) AS fetches, COUNT(*) AS responses,
+             COUNT(*) FILTER (WHERE reason IS NOT NULL) AS bad_responses
+      FROM envelopes GROUP BY run_id) e USING (run_id)
+LEFT JOIN (SELECT run_id, COUNT(*) AS n FROM usable GROUP BY run_id) u USING (run_id)
+""")
+
+STORED_CLASSIFICATION_COVERAGE_SQL = _with_catalog("""
+, c AS (SELECT name, MAX(objectcount) AS objectcount FROM catalog WHERE name IS NOT NULL
+        GROUP BY name),
+s AS (SELECT classification AS name, COUNT(DISTINCT id) AS stored_objects
+      FROM artifact_metadata WHERE classification IS NOT NULL GROUP BY classification)
+SELECT COALESCE(c.name, s.name) AS name, c.objectcount,
+       COALESCE(s.stored_objects, 0) AS stored_objects,
+       CASE WHEN c.objectcount IS NOT NULL AND c.objectcount <> 0
+            THEN COALESCE(s.stored_objects, 0) / c.objectcount END AS coverage
+FROM c FULL OUTER JOIN s ON c.name = s.name
+""")

@@ -183,3 +183,29 @@ def duplicate_landed_pages(object_pages: DataFrame) -> DataFrame:
     """Responses that landed more than once, with their number of copies."""
     return (object_pages.groupBy(*RESPONSE_KEYS).agg(F.count("*").alias("copies"))
             .where(F.col("copies") >= 2))
+
+
+def landing_run_summary(object_pages: DataFrame, envelopes: DataFrame,
+                        usable_pages: DataFrame) -> DataFrame:
+    """Per run: fetches, landed rows, distinct responses, redelivered copies,
+    failed responses, usable pages, and the first and last landing time.
+
+    An operational view of a fetch run: how much was redelivered or failed and
+    how much of it the pager rules could use.
+    """
+    landed = (object_pages.groupBy("run_id")
+              .agg(F.count("*").alias("landed_rows"),
+                   F.min("fetched_at").alias("first_landed"),
+                   F.max("fetched_at").alias("last_landed")))
+    distinct = (envelopes.groupBy("run_id")
+                .agg(F.count_distinct("class_idx").alias("fetches"),
+                     F.count("*").alias("responses"),
+                     F.count(F.when(F.col("reason").isNotNull(), 1)).alias("bad_responses")))
+    usable = usable_pages.groupBy("run_id").agg(F.count("*").alias("usable_pages"))
+    return (landed.join(distinct, "run_id").join(usable, "run_id", "left")
+            .select("run_id", F.col("fetches").cast("bigint").alias("fetches"),
+                    "landed_rows", "responses",
+                    (F.col("landed_rows") - F.col("responses")).alias("copies"),
+                    "bad_responses",
+                    F.coalesce("usable_pages", F.lit(0)).cast("bigint").alias("usable_pages"),
+                    "first_landed", "last_landed"))

@@ -134,6 +134,19 @@ def fetched_media_by_classification(spark: SparkSession, store: str,
             .agg(F.count("*").alias("total"), F.avg("mediacount").alias("avg_media")))
 
 
+def landing_run_summary(spark: SparkSession, store: str) -> DataFrame:
+    """Per fetch run: redelivered copies, failed responses and usable pages."""
+    pages = _pages(spark, store)
+    envelopes = P.parse_page_envelopes(pages)
+    return P.landing_run_summary(pages, envelopes, P.select_usable_pages(envelopes))
+
+
+def stored_classification_coverage(spark: SparkSession, store: str) -> DataFrame:
+    """Catalog object counts against distinct stored ids per classification."""
+    return C.stored_classification_coverage(C.parse_catalog_pages(_catalog(spark, store)),
+                                            _meta(spark, store))
+
+
 def latest_object_versions(spark: SparkSession, store: str) -> DataFrame:
     """Newest fetched version of every valid object id."""
     return V.latest_object_versions(R.usable_records(_pages(spark, store)))
