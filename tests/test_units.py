@@ -188,3 +188,11 @@ def test_approximations_within_bounds(spark):
     shares = {r["color"]: r["share"] for r in X.approx_top_colors(colors, 0.01).collect()}
     assert abs(shares["#323232"] - 0.1) < 0.001
     assert all(s >= 0.009 for s in shares.values())
+
+
+def test_union_batches_aligns_by_name(spark):
+    a = spark.createDataFrame([(1, "x")], "id bigint, title string")
+    b = spark.createDataFrame([("y", 2, 7)], "title string, id bigint, rank bigint")
+    out = R.union_batches([a, b, a])
+    assert out.columns == ["id", "title", "rank"]
+    assert sorted(spark_rows(out)) == sorted([(1, "x", None), (2, "y", 7), (1, "x", None)])

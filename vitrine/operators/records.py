@@ -121,6 +121,20 @@ def extract_page_records(object_pages: DataFrame, usable_pages: DataFrame | None
     return usable_records(object_pages, usable_pages).select(*RECORD_COLUMNS)
 
 
+def union_batches(frames: list[DataFrame]) -> DataFrame:
+    """Concatenate per-classification batches by column name, keeping duplicates.
+
+    Columns missing from a batch become null, as when records of different
+    classifications carry different fields.
+    """
+    if not frames:
+        raise ValueError("no batches to union")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
 def valid_id(col: Column) -> Column:
     """An id is usable when present and not 0; negative ids are kept."""
     return col.isNotNull() & (col != 0)
