@@ -24,7 +24,8 @@ def data_dir(name: str) -> str:
 def spark():
     session = build_session("local[4]", "vitrine-tests",
                             {"spark.sql.shuffle.partitions": "8",
-                             "spark.default.parallelism": "8"})
+                             "spark.default.parallelism": "8",
+                             "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None)
             or session.sparkContext.getCheckpointDir()):
