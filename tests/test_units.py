@@ -196,3 +196,21 @@ def test_union_batches_aligns_by_name(spark):
     out = R.union_batches([a, b, a])
     assert out.columns == ["id", "title", "rank"]
     assert sorted(spark_rows(out)) == sorted([(1, "x", None), (2, "y", 7), (1, "x", None)])
+
+
+def test_collation_folds_case_and_accents(spark):
+    from vitrine.operators import analytics as A
+    # Made-up spellings of one culture.
+    meta = spark.createDataFrame(
+        [(1, "Byzantine"), (2, "byzantine"), (3, "Býzantine"), (4, "Byzantine "), (5, None)],
+        "id bigint, culture string")
+    for c in ("title", "period", "century", "medium", "dimensions", "description",
+              "department", "classification", "accessionmethod"):
+        meta = meta.withColumn(c, F.lit(None).cast("string"))
+    meta = meta.withColumn("accessionyear", F.lit(None).cast("bigint"))
+    meta = meta.withColumn("century", F.lit("11th century"))
+    exact = {r["id"] for r in A.century_culture_objects(meta).collect()}
+    folded = {r["id"] for r in A.century_culture_objects(meta, collation="UNICODE_CI_AI").collect()}
+    assert exact == {1} and folded == {1, 2, 3}
+    assert A.distinct_cultures(meta).count() == 5
+    assert A.distinct_cultures(meta, collation="UNICODE_CI_AI").count() == 3

@@ -25,14 +25,34 @@ from pyspark.sql import functions as F
 
 from vitrine.sources.tables import COLOR_COLUMNS, MEDIA_COLUMNS, METADATA_COLUMNS
 
+
+def text_equals(column: str, value: str, collation: str | None = None):
+    """Exact text equality, or equality under a collation such as
+    ``UNICODE_CI_AI`` (case- and accent-insensitive) when one is given.
+
+    A collated comparison cannot be pushed into the Parquet scan, so exact
+    matching stays the default.
+    """
+    if collation is None:
+        return F.col(column) == F.lit(value)
+    return F.collate(F.col(column), collation) == F.lit(value)
+
+
+def text_key(column: str, collation: str | None = None):
+    """A grouping key: the column itself, or the column under a collation."""
+    if collation is None:
+        return F.col(column)
+    return F.collate(F.col(column), collation).alias(column)
+
 # ---------------------------------------------------------------- metadata
 
 
 def century_culture_objects(meta: DataFrame, century: str = "11th century",
-                            culture: str = "Byzantine") -> DataFrame:
-    """Stored objects of one century and one culture, exact match."""
-    return meta.where((F.col("century") == F.lit(century))
-                      & (F.col("culture") == F.lit(culture))).select(*METADATA_COLUMNS)
+                            culture: str = "Byzantine",
+                            collation: str | None = None) -> DataFrame:
+    """Stored objects of one century and one culture (exact unless a collation is given)."""
+    return meta.where(text_equals("century", century, collation)
+                      & text_equals("culture", culture, collation)).select(*METADATA_COLUMNS)
 
 
 CENTURY_CULTURE_OBJECTS_SQL = """
@@ -42,17 +62,25 @@ FROM artifact_metadata WHERE century = '11th century' AND culture = 'Byzantine'
 """
 
 
-def distinct_cultures(meta: DataFrame) -> DataFrame:
-    """Distinct culture values, null included."""
-    return meta.select("culture").distinct()
+def distinct_cultures(meta: DataFrame, collation: str | None = None) -> DataFrame:
+    """Distinct culture values, null included.
+
+    Under a collation, variants fold into one row labelled by their smallest
+    spelling.
+    """
+    if collation is None:
+        return meta.select("culture").distinct()
+    return (meta.groupBy(text_key("culture", collation).alias("_k"))
+            .agg(F.min("culture").alias("culture")).select("culture"))
 
 
 DISTINCT_CULTURES_SQL = "SELECT DISTINCT culture FROM artifact_metadata"
 
 
-def period_objects(meta: DataFrame, period: str = "Archaic Period") -> DataFrame:
-    """Stored objects whose period equals ``period`` exactly."""
-    return meta.where(F.col("period") == F.lit(period)).select(*METADATA_COLUMNS)
+def period_objects(meta: DataFrame, period: str = "Archaic Period",
+                   collation: str | None = None) -> DataFrame:
+    """Stored objects whose period equals ``period`` (exact unless a collation is given)."""
+    return meta.where(text_equals("period", period, collation)).select(*METADATA_COLUMNS)
 
 
 PERIOD_OBJECTS_SQL = """
@@ -218,9 +246,10 @@ ORDER BY frequency DESC, hue ASC NULLS FIRST LIMIT 1
 
 
 def culture_titles_hues(meta: DataFrame, colors: DataFrame,
-                        culture: str = "Byzantine") -> DataFrame:
+                        culture: str = "Byzantine",
+                        collation: str | None = None) -> DataFrame:
     """Title and hue per colour entry of the objects of one culture."""
-    m = meta.where(F.col("culture") == F.lit(culture)).select("id", "title")
+    m = meta.where(text_equals("culture", culture, collation)).select("id", "title")
     c = colors.select("objectid", "hue")
     return m.join(c, m.id == c.objectid).select("title", "hue")
 

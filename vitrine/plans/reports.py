@@ -187,19 +187,20 @@ def catalog_vs_fetched_counts(spark: SparkSession, store: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stored tables
 
-def century_culture_objects(spark, store, century="11th century", culture="Byzantine"):
+def century_culture_objects(spark, store, century="11th century", culture="Byzantine",
+                            collation=None):
     """Objects of one century and culture."""
-    return A.century_culture_objects(_meta(spark, store), century, culture)
+    return A.century_culture_objects(_meta(spark, store), century, culture, collation)
 
 
-def distinct_cultures(spark, store):
+def distinct_cultures(spark, store, collation=None):
     """Distinct cultures."""
-    return A.distinct_cultures(_meta(spark, store))
+    return A.distinct_cultures(_meta(spark, store), collation)
 
 
-def period_objects(spark, store, period="Archaic Period"):
+def period_objects(spark, store, period="Archaic Period", collation=None):
     """Objects of one period."""
-    return A.period_objects(_meta(spark, store), period)
+    return A.period_objects(_meta(spark, store), period, collation)
 
 
 def titles_by_accession_year(spark, store):
@@ -273,9 +274,9 @@ def count_color_entries(spark, store):
     return A.count_color_entries(_colors(spark, store))
 
 
-def culture_titles_hues(spark, store, culture="Byzantine"):
+def culture_titles_hues(spark, store, culture="Byzantine", collation=None):
     """Titles and hues of one culture's colour entries."""
-    return A.culture_titles_hues(_meta(spark, store), _colors(spark, store), culture)
+    return A.culture_titles_hues(_meta(spark, store), _colors(spark, store), culture, collation)
 
 
 def titles_with_hues(spark, store):
