@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.operators import pages as P
 from vitrine.operators import records as R
 from vitrine.operators.versions import latest_object_versions
 from vitrine.session import checkpoint_root
@@ -74,12 +75,20 @@ def append_batch(batch: dict[str, DataFrame], target) -> list[tuple[str, int]]:
 
 
 def _kept_for(object_pages: DataFrame, run_ids=None, classification_name=None) -> DataFrame:
+    """Kept records of the chosen fetches.
+
+    The per-response verdicts (one small row per response) are checkpointed
+    first: the stop rule reads them twice, and without the checkpoint each
+    read would parse every JSON body again.
+    """
     pages = object_pages
     if run_ids is not None:
         pages = pages.where(F.col("run_id").isin(list(run_ids)))
     if classification_name is not None:
         pages = pages.where(F.col("classification_name") == F.lit(classification_name))
-    return R.keep_first_per_fetch(R.usable_records(pages, drop_copies=False))
+    verdicts = materialize(P.parse_page_envelopes(pages))
+    usable = P.select_usable_pages(verdicts)
+    return R.keep_first_per_fetch(R.usable_records(pages, usable, drop_copies=False))
 
 
 def ingest_one_classification(spark: SparkSession, object_pages: DataFrame, target,
@@ -136,7 +145,8 @@ def ingest_skip_existing(spark: SparkSession, object_pages: DataFrame, target,
 
 def latest_version_records(object_pages: DataFrame) -> DataFrame:
     """The full record of each id's newest version (see latest_object_versions)."""
-    records = R.usable_records(object_pages)
+    usable = P.select_usable_pages(materialize(P.parse_page_envelopes(object_pages)))
+    records = R.usable_records(object_pages, usable)
     chosen = latest_object_versions(records).select("run_id", "class_idx", "page", "pos")
     return records.join(chosen, ["run_id", "class_idx", "page", "pos"], "left_semi") \
         .dropDuplicates(["id"])
