@@ -214,3 +214,19 @@ def test_collation_folds_case_and_accents(spark):
     assert exact == {1} and folded == {1, 2, 3}
     assert A.distinct_cultures(meta).count() == 5
     assert A.distinct_cultures(meta, collation="UNICODE_CI_AI").count() == 3
+
+
+def test_top_ranked_entries_expand_repeats(spark):
+    from vitrine.operators import analytics as A
+    # Made-up objects: id 1 has two metadata rows and 15 Grey entries.
+    meta = spark.createDataFrame([(1, "B"), (1, "A"), (2, "C"), (3, None)], "id bigint, title string")
+    media = spark.createDataFrame([(1, 5), (2, 9), (3, None)], "objectid bigint, mediarank bigint")
+    colors = spark.createDataFrame([(1, "Grey")] * 15 + [(2, "Grey"), (2, "Red"), (3, "Grey")],
+                                   "objectid bigint, hue string")
+    got = [tuple(r) for r in A.top_ranked_grey_entries(meta, media, colors, k=10).collect()]
+    triples = [(t, rk, h) for (i, t) in [(1, "B"), (1, "A"), (2, "C"), (3, None)]
+               for (j, rk) in [(1, 5), (2, 9), (3, None)] if i == j
+               for (o, h) in [(1, "Grey")] * 15 + [(2, "Grey"), (2, "Red"), (3, "Grey")]
+               if o == i and h == "Grey"]
+    triples.sort(key=lambda x: (x[1] is None, -(x[1] or 0), x[0] is not None, x[0] or ""))
+    assert got == triples[:10]

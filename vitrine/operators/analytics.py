@@ -291,15 +291,26 @@ def top_ranked_grey_entries(meta: DataFrame, media: DataFrame, colors: DataFrame
                             hue: str = "Grey", k: int = 10) -> DataFrame:
     """The k colour entries of one hue with the largest media rank, with titles.
 
-    The hue filter runs before the joins, so only matching colour rows meet
-    the metadata and media rows.
+    Every (metadata row, media row, colour row) triple of one id is a result
+    row, and the colour rows of one object with that hue all give the same
+    (title, rank, hue).  So the colour rows are first counted per object
+    (map-side partial aggregation over the largest table), the k best
+    (metadata, media) pairs are taken with a top-k, and only those are
+    expanded by their entry counts.  The first k triples always come from the
+    first k pairs, so the result is exact.
     """
-    c = colors.where(F.col("hue") == F.lit(hue)).select("objectid", "hue")
+    c = (colors.where(F.col("hue") == F.lit(hue))
+         .groupBy("objectid").agg(F.count("*").alias("_entries")))
     m = meta.select("id", "title")
     r = media.select(F.col("objectid").alias("rid"), "mediarank")
-    joined = c.join(m, c.objectid == m.id).join(r, c.objectid == r.rid)
-    return (joined.select("title", F.col("mediarank").alias("rank"), "hue")
-            .orderBy(F.desc_nulls_last("rank"), F.asc_nulls_first("title")).limit(k))
+    order = [F.desc_nulls_last("rank"), F.asc_nulls_first("title")]
+    pairs = (c.join(m, c.objectid == m.id).join(r, c.objectid == r.rid)
+             .select("title", F.col("mediarank").alias("rank"), "_entries"))
+    best = pairs.orderBy(*order).limit(k)
+    expanded = best.select("title", "rank", F.lit(hue).alias("hue"),
+                           F.explode(F.array_repeat(F.lit(1), F.least(
+                               F.col("_entries"), F.lit(k)).cast("int"))).alias("_one"))
+    return expanded.select("title", "rank", "hue").orderBy(*order).limit(k)
 
 
 TOP_RANKED_GREY_ENTRIES_SQL = """
