@@ -32,7 +32,7 @@ from vitrine.operators.pages import (
     records_array,
     select_usable_pages,
 )
-from vitrine.sources.tables import COLOR_COLUMNS, MEDIA_COLUMNS, METADATA_COLUMNS, spread_for_cpu
+from vitrine.sources.tables import COLOR_COLUMNS, METADATA_COLUMNS, spread_for_cpu
 
 INTEGER_FIELDS = ("id", "accessionyear", "imagecount", "mediacount", "colorcount",
                   "rank", "datebegin", "dateend")

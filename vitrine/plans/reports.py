@@ -8,6 +8,7 @@ returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.operators import analytics as A
 from vitrine.operators import approx as X
@@ -17,6 +18,7 @@ from vitrine.operators import integrity as Q
 from vitrine.operators import pages as P
 from vitrine.operators import records as R
 from vitrine.operators import versions as V
+from vitrine.plans import ingest as IN
 from vitrine.sources.tables import read_table
 
 
@@ -128,7 +130,6 @@ def fetched_media_by_classification(spark: SparkSession, store: str,
     Each kept record pairs its own metadata row with its own media row, so an
     id kept by two fetches counts once per fetch (not once per cross pair).
     """
-    from pyspark.sql import functions as F
     kept = _kept(spark, store, runs=runs)
     return (kept.groupBy("classification")
             .agg(F.count("*").alias("total"), F.avg("mediacount").alias("avg_media")))
@@ -155,8 +156,7 @@ def latest_object_versions(spark: SparkSession, store: str) -> DataFrame:
 def preview_staged_tables(spark: SparkSession, store: str, run_id: int,
                           classification_name: str, n: int = 5) -> DataFrame:
     """First ``n`` staged rows per table of one fetch, in arrival order."""
-    from vitrine.plans.ingest import preview_staged
-    return preview_staged(_pages(spark, store), run_id, classification_name, n)
+    return IN.preview_staged(_pages(spark, store), run_id, classification_name, n)
 
 
 # ---------------------------------------------------------------- catalog
@@ -263,7 +263,6 @@ def colors_of_object(spark, store, artifact_id=None):
 
 def default_artifact_id(colors: DataFrame) -> int:
     """The smallest positive object id among those with the most colour rows."""
-    from pyspark.sql import functions as F
     row = (colors.where(F.col("objectid") >= 1).groupBy("objectid").count()
            .orderBy(F.desc("count"), "objectid").limit(1).collect())
     return int(row[0]["objectid"]) if row else 1
