@@ -33,3 +33,46 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "EqualTo(hue,Grey)" in grey
     hues = plan_text(RP.distinct_hues(spark, folder))
     assert "ReadSchema: struct<hue:string>" in hues
+
+
+def _without_broadcast(spark):
+    """Plans as at scale: no side is small enough to broadcast."""
+    old = {k: spark.conf.get(k, None) for k in ("spark.sql.autoBroadcastJoinThreshold",
+                                                "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    for k in old:
+        spark.conf.set(k, "-1")
+    return old
+
+
+def _restore(spark, old):
+    for k, v in old.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def test_keep_first_limits_before_the_shuffle(spark):
+    old = _without_broadcast(spark)
+    try:
+        text = plan_text(RP.first_record_per_fetch(spark, data_dir("sf0.001")))
+    finally:
+        _restore(spark, old)
+    final = text.index("row_number(), 1, Final")
+    partial = text.index("row_number(), 1, Partial")
+    shuffle = text.index("Exchange hashpartitioning(run_id", final)
+    # Printed top-down: the final limit, then the shuffle on the id, then the
+    # partial limit that runs before it.
+    assert final < shuffle < partial
+
+
+def test_stop_rule_has_no_window_over_a_fetch(spark):
+    text = plan_text(RP.select_usable_pages(spark, data_dir("sf0.001")))
+    assert "Window" not in text
+
+
+def test_grouped_counts_aggregate_partially(spark):
+    for fn in (RP.objects_per_department, RP.top_colors, RP.stored_duplicate_ids,
+               RP.dominant_hue_per_object, RP.latest_object_versions):
+        text = plan_text(fn(spark, data_dir("sf0.001")))
+        assert "partial_" in text
