@@ -230,3 +230,25 @@ def test_top_ranked_entries_expand_repeats(spark):
                if o == i and h == "Grey"]
     triples.sort(key=lambda x: (x[1] is None, -(x[1] or 0), x[0] is not None, x[0] or ""))
     assert got == triples[:10]
+
+
+def test_expand_counts_is_exact_for_hot_groups(spark):
+    from vitrine.operators.analytics import expand_counts
+    df = spark.createDataFrame([("hot", 10000), ("one", 1), (None, 3), ("edge", 4096)],
+                               "k string, n bigint")
+    out = expand_counts(df, "n", ["k"], chunk=4096)
+    counts = {r["k"]: r["count"] for r in out.groupBy("k").count().collect()}
+    assert counts == {"hot": 10000, "one": 1, None: 3, "edge": 4096}
+
+
+def test_title_hue_pairs_multiply_repeats(spark):
+    from vitrine.operators import analytics as A
+    # Made-up rows: id 1 stored twice with two identical Grey entries and one Red.
+    meta = spark.createDataFrame([(1, "T"), (1, "T"), (2, "U"), (4, None)],
+                                 "id bigint, title string")
+    colors = spark.createDataFrame([(1, "Grey"), (1, "Grey"), (1, "Red"), (3, "Blue"),
+                                    (4, None)], "objectid bigint, hue string")
+    got = sorted(spark_rows(A.titles_with_hues(meta, colors)),
+                 key=lambda r: (r[0] or "", r[1] or ""))
+    assert got == sorted([("T", "Grey")] * 4 + [("T", "Red")] * 2 + [(None, None)],
+                         key=lambda r: (r[0] or "", r[1] or ""))

@@ -26,6 +26,31 @@ from pyspark.sql import functions as F
 from vitrine.sources.tables import COLOR_COLUMNS, MEDIA_COLUMNS, METADATA_COLUMNS
 
 
+# Rows a single expanded chunk may hold; bounds the arrays built by expansion.
+EXPAND_CHUNK = 4096
+
+
+def expand_counts(df: DataFrame, count_col: str, columns: list[str],
+                  chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """Repeat each row ``count_col`` times, keeping only ``columns``.
+
+    Counts are cut into chunks of at most ``chunk`` rows and the chunks are
+    spread over tasks before they are expanded, so a group holding a large
+    share of all rows neither builds one huge array nor lands in one task.
+    """
+    n = F.col(count_col)
+    chunks = df.select(*columns, n.alias("_n"),
+                       F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                            F.ceil(n / F.lit(chunk)).cast("bigint") - 1))
+                       .alias("_chunk"))
+    sized = chunks.select(*columns, "_chunk", F.least(F.lit(chunk).cast("bigint"),
+                                                      F.col("_n") - F.col("_chunk") * chunk)
+                          .cast("int").alias("_size"))
+    spread = sized.repartition(*columns, "_chunk")
+    return spread.select(*columns, F.explode(F.array_repeat(F.lit(0), F.col("_size")))
+                         .alias("_one")).select(*columns)
+
+
 def text_equals(column: str, value: str, collation: str | None = None):
     """Exact text equality, or equality under a collation such as
     ``UNICODE_CI_AI`` (case- and accent-insensitive) when one is given.
@@ -245,13 +270,26 @@ ORDER BY frequency DESC, hue ASC NULLS FIRST LIMIT 1
 # ---------------------------------------------------------------- joins
 
 
+def _title_hue_pairs(meta: DataFrame, colors: DataFrame) -> DataFrame:
+    """Every (metadata row, colour row) pair of one id as (title, hue) rows.
+
+    Both sides are first counted per (id, title) and (id, hue) with map-side
+    partial aggregation, so repeated rows and a hot id shrink before the
+    shuffle; the join meets one row per distinct value and the product of the
+    counts is expanded afterwards.
+    """
+    m = meta.groupBy("id", "title").agg(F.count("*").alias("_m"))
+    c = colors.groupBy("objectid", "hue").agg(F.count("*").alias("_c"))
+    joined = m.join(c, m.id == c.objectid).select(
+        "title", "hue", (F.col("_m") * F.col("_c")).alias("_pairs"))
+    return expand_counts(joined, "_pairs", ["title", "hue"])
+
+
 def culture_titles_hues(meta: DataFrame, colors: DataFrame,
                         culture: str = "Byzantine",
                         collation: str | None = None) -> DataFrame:
     """Title and hue per colour entry of the objects of one culture."""
-    m = meta.where(text_equals("culture", culture, collation)).select("id", "title")
-    c = colors.select("objectid", "hue")
-    return m.join(c, m.id == c.objectid).select("title", "hue")
+    return _title_hue_pairs(meta.where(text_equals("culture", culture, collation)), colors)
 
 
 CULTURE_TITLES_HUES_SQL = """
@@ -262,9 +300,7 @@ WHERE m.culture = 'Byzantine'
 
 def titles_with_hues(meta: DataFrame, colors: DataFrame) -> DataFrame:
     """Title and hue for every (metadata row, colour row) pair of one id."""
-    m = meta.select("id", "title")
-    c = colors.select("objectid", "hue")
-    return m.join(c, m.id == c.objectid).select("title", "hue")
+    return _title_hue_pairs(meta, colors)
 
 
 TITLES_WITH_HUES_SQL = """
@@ -273,11 +309,18 @@ SELECT m.title, c.hue FROM artifact_metadata m JOIN artifact_colors c ON m.id =
 
 
 def ranks_with_known_period(meta: DataFrame, media: DataFrame) -> DataFrame:
-    """Title, culture and media rank where the period is not null."""
-    m = meta.where(F.col("period").isNotNull()).select("id", "title", "culture")
-    r = media.select("objectid", "mediarank")
-    return m.join(r, m.id == r.objectid).select("title", "culture",
-                                                F.col("mediarank").alias("rank"))
+    """Title, culture and media rank where the period is not null.
+
+    Counted per distinct value on both sides before the join, then expanded,
+    as for the title and hue pairs.
+    """
+    m = (meta.where(F.col("period").isNotNull())
+         .groupBy("id", "title", "culture").agg(F.count("*").alias("_m")))
+    r = media.groupBy("objectid", "mediarank").agg(F.count("*").alias("_r"))
+    joined = m.join(r, m.id == r.objectid).select(
+        "title", "culture", F.col("mediarank").alias("rank"),
+        (F.col("_m") * F.col("_r")).alias("_pairs"))
+    return expand_counts(joined, "_pairs", ["title", "culture", "rank"])
 
 
 RANKS_WITH_KNOWN_PERIOD_SQL = """
