@@ -86,9 +86,10 @@ def parse_page_envelopes(object_pages: DataFrame) -> DataFrame:
 def earliest_response_per_page(envelopes: DataFrame) -> DataFrame:
     """For each (run_id, class_idx, page >= 1) the response that landed first.
 
-    Pages below 1 are never requested by a pager and are dropped here, once,
-    so every consumer of this frame shares one identical plan (and Spark
-    reuses its shuffle instead of parsing the bodies again).
+    Pages below 1 are never requested by a pager and are dropped here, once.
+    The result has one small row per page; the stop rule reads it twice (the
+    pages themselves and the per-fetch cutoffs), so jobs that run it over a
+    large landing table checkpoint the verdicts first (see the load jobs).
     """
     cols = ["fetched_at", "classification_name", "status", "reason",
             "record_count", "total_pages"]
