@@ -93,27 +93,41 @@ def explode_records(responses: DataFrame) -> DataFrame:
     return typed.withColumn("ncolors", F.size("colors").cast("int"))
 
 
-def usable_records(object_pages: DataFrame, usable_pages: DataFrame | None = None,
-                   drop_copies: bool = True) -> DataFrame:
-    """All records of the usable pages, with ``fetched_at`` and ``colors``.
+def good_response_records(object_pages: DataFrame) -> DataFrame:
+    """Typed records of every status-200 response (before any page selection).
+
+    This is the only step that parses record bodies; its output can be stored
+    once (see :func:`vitrine.plans.landing.parse_landing`) and reused.
+    """
+    landed = spread_for_cpu(object_pages.where(F.col("status") == 200)).select(
+        "run_id", "class_idx", "classification_name", "page", "fetched_at", "body")
+    return explode_records(landed)
+
+
+def records_of_usable_pages(records: DataFrame, usable_pages: DataFrame,
+                            drop_copies: bool = True) -> DataFrame:
+    """Restrict parsed records to the usable pages.
 
     Copies of a landed response yield identical record rows.  With
     ``drop_copies`` (the default) each record appears once, as counts need;
     consumers that keep one row per id anyway (keep-first) may pass False and
     skip that aggregation.
     """
-    if usable_pages is None:
-        usable_pages = select_usable_pages(parse_page_envelopes(object_pages))
-    keys = usable_pages.select(*RESPONSE_KEYS)
-    # Only good responses can be usable; the status filter reaches the scan.
-    landed = spread_for_cpu(object_pages.where(F.col("status") == 200)).select(
-        "run_id", "class_idx", "classification_name", "page", "fetched_at", "body")
-    records = explode_records(landed).join(keys, RESPONSE_KEYS)
+    joined = records.join(usable_pages.select(*RESPONSE_KEYS), RESPONSE_KEYS)
     if not drop_copies:
-        return records
+        return joined
     # The dedup key includes the join key, so a sort-merge join's partitioning
     # is reused and no further exchange is needed.
-    return records.dropDuplicates(RESPONSE_KEYS + ["pos"])
+    return joined.dropDuplicates(RESPONSE_KEYS + ["pos"])
+
+
+def usable_records(object_pages: DataFrame, usable_pages: DataFrame | None = None,
+                   drop_copies: bool = True) -> DataFrame:
+    """All records of the usable pages, with ``fetched_at`` and ``colors``."""
+    if usable_pages is None:
+        usable_pages = select_usable_pages(parse_page_envelopes(object_pages))
+    return records_of_usable_pages(good_response_records(object_pages), usable_pages,
+                                   drop_copies)
 
 
 def extract_page_records(object_pages: DataFrame, usable_pages: DataFrame | None = None) -> DataFrame:
