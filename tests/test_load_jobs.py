@@ -131,3 +131,15 @@ def test_catalog_refresh_replaces_both_tables(spark, tmp_store):
     assert filtered.where("objectcount < 2500 OR objectcount IS NULL").count() == 0
     # Fields beyond the typed ones pass through in the record JSON.
     assert filtered.where(F.col("fields").isNull()).count() == 0
+
+
+def test_staged_tables_pair_up(spark):
+    from pyspark.sql import functions as F
+    kept = R.keep_first_per_fetch(R.usable_records(_pages(spark, "odd")))
+    meta_ids = R.stage_metadata(kept).select("id")
+    media_ids = R.stage_media(kept).select(F.col("objectid").alias("id"))
+    assert sorted(r["id"] for r in meta_ids.collect()) == \
+        sorted(r["id"] for r in media_ids.collect())
+    colors = R.stage_colors(kept).select(F.col("objectid").alias("id"))
+    assert colors.join(meta_ids.distinct(), "id", "left_anti").count() == 0
+    assert kept.agg(F.sum("ncolors")).first()[0] == R.stage_colors(kept).count()

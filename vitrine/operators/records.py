@@ -211,25 +211,30 @@ def stage_colors(kept: DataFrame, with_position: bool = False) -> DataFrame:
     return exploded.select(*cols)
 
 
-def profile_records(records: DataFrame) -> DataFrame:
-    """Per column of the extracted records: type, non-null count and row count.
+def profile_columns(df: DataFrame) -> DataFrame:
+    """Per column of any frame: its type, non-null count and the row count.
 
     A single aggregate computes every count in one pass; the wide row is then
     unpivoted into one row per column.
     """
-    cols = list(RECORD_COLUMNS)
-    types = {f.name: f.dataType.simpleString() for f in records.select(*cols).schema.fields}
-    wide = records.agg(F.count(F.lit(1)).alias("_rows"),
-                       *[F.count(F.col(c)).alias(f"_nn_{i}") for i, c in enumerate(cols)])
+    fields = df.schema.fields
+    wide = df.agg(F.count(F.lit(1)).alias("_rows"),
+                  *[F.count(F.col(f"`{f.name}`")).alias(f"_nn_{i}")
+                    for i, f in enumerate(fields)])
     stacked = wide.select(
         F.col("_rows").alias("rows"),
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column"),
-                                     F.lit(types[c]).alias("data_type"),
+        F.explode(F.array(*[F.struct(F.lit(f.name).alias("column"),
+                                     F.lit(f.dataType.simpleString()).alias("data_type"),
                                      F.col(f"_nn_{i}").alias("non_null"))
-                            for i, c in enumerate(cols)])).alias("p"))
+                            for i, f in enumerate(fields)])).alias("p"))
     return stacked.select("p.column", "p.data_type", "p.non_null", "rows")
 
 
+def profile_records(records: DataFrame) -> DataFrame:
+    """Type and non-null count of every extracted record column."""
+    return profile_columns(records.select(*RECORD_COLUMNS))
+
+
 def fetched_record_counts(records: DataFrame) -> DataFrame:
     """Records per requested classification plus a total row (name null)."""
     per_name = records.groupBy("classification_name").agg(F.count("*").alias("records"))
