@@ -22,7 +22,7 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "vitrine-tests",
+    session = build_session("local[8]", "vitrine-tests",
                             {"spark.sql.shuffle.partitions": "8",
                              "spark.default.parallelism": "8",
                              "spark.driver.memory": "6g"})
