@@ -13,12 +13,16 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are designed around: adaptive execution re-plans joins from
 # measured sizes (broadcasting only what turned out small) and splits skewed
-# shuffle partitions; UTC keeps landing timestamps unambiguous.
+# shuffle partitions; UTC keeps landing timestamps unambiguous; streaming state
+# (one key per landed response for exact deduplication) lives in RocksDB on
+# local disk with checkpointed snapshots instead of the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
