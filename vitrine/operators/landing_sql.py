@@ -173,7 +173,7 @@ FROM color_entries c JOIN kept k USING (run_id, class_idx, page, pos)
 FETCHED_RECORD_COUNTS_SQL = _with("""
 SELECT classification_name, COUNT(*) AS records FROM records GROUP BY classification_name
 UNION ALL
-SELECT NULL, COUNT(*) FROM records HAVING COUNT(*) > 0
+SELECT NULL, COUNT(*) FROM records
 """)
 
 DROPPED_RECORD_COUNTS_SQL = _with("""

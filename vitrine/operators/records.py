@@ -236,11 +236,11 @@ def profile_records(records: DataFrame) -> DataFrame:
 
 
 def fetched_record_counts(records: DataFrame) -> DataFrame:
-    """Records per requested classification plus a total row (name null)."""
+    """Records per requested classification plus a total row (name null, 0 if none)."""
     per_name = records.groupBy("classification_name").agg(F.count("*").alias("records"))
-    total = per_name.agg(F.sum("records").alias("records")).where(F.col("records") > 0) \
-        .select(F.lit(None).cast("string").alias("classification_name"),
-                F.col("records").cast("bigint").alias("records"))
+    total = per_name.agg(F.coalesce(F.sum("records"), F.lit(0)).cast("bigint")
+                         .alias("records")) \
+        .select(F.lit(None).cast("string").alias("classification_name"), "records")
     return per_name.unionByName(total)
 
 
