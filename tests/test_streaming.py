@@ -81,3 +81,18 @@ def test_stream_ingest_equals_batch_ingest(spark, landed_parts):
     for name in ARTIFACT_TABLES:
         assert (spark_rows(ParquetStore(f"{root}/store").read(spark, name))
                 == spark_rows(ParquetStore(batch_store).read(spark, name)))
+
+
+def test_stream_ingest_replayed_batch_appends_once(spark):
+    from vitrine.streaming.ingest import IngestJob
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pages = read_table(spark, data_dir("sf0.01"), "object_pages")
+    job = IngestJob(f"{root}/job", f"{root}/store")
+    job(pages, 0)
+    job(pages, 0)  # the same micro-batch again, as after a restart before commit
+    job.flush(spark)
+    expected = ingest_all_classifications(spark, pages, f"{root}/batch")
+    assert spark_rows(job.totals(spark)) == spark_rows(expected)
+    for name in ARTIFACT_TABLES:
+        assert (ParquetStore(f"{root}/store").read(spark, name).count()
+                == ParquetStore(f"{root}/batch").read(spark, name).count())
