@@ -13,7 +13,7 @@ finishes such a partial load on rerun.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators import pages as P
@@ -57,19 +57,23 @@ def stage_batch(kept: DataFrame) -> dict[str, DataFrame]:
 def append_batch(batch: dict[str, DataFrame], target) -> list[tuple[str, int]]:
     """Append each non-empty staged table in table order; return rows appended.
 
-    Each staged table is checkpointed first, so its row count and its write
-    read the same materialized rows.
+    The staged tables derive from a checkpointed batch, so they are stable.
+    An empty table is skipped (a one-row probe) without creating it; rows are
+    counted by an observation during the write itself, so each table is read
+    once.
     """
     store = as_store(target)
     written: list[tuple[str, int]] = []
     for name in ARTIFACT_TABLES:
-        rows = materialize(batch[name])
-        n = rows.count()
-        if n:
+        rows = batch[name]
+        n = 0
+        if not rows.isEmpty():
+            observed = Observation(f"appended_{name}")
             try:
-                store.append(name, rows)
+                store.append(name, rows.observe(observed, F.count(F.lit(1)).alias("rows")))
             except Exception as exc:
                 raise PartialLoadError(name, written, exc) from exc
+            n = int(observed.get["rows"])
         written.append((name, n))
     return written
 
