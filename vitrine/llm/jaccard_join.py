@@ -31,23 +31,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.components import connected_components
+from vitrine.llm.candidates import (
+    ENTRY,
+    FLUSH_ENTRIES,
+    bit_filter,
+    buckets_for,
+    filter_place,
+    link_components,
+    packed,
+    shared_entries,
+    with_partner,
+)
 from vitrine.llm.frames import written
 from vitrine.llm.texts import from_arrow, mix, shingle_sets, slices
 
 #: Counters of the rarity sketch (one byte each) and slots they are summed in.
 SKETCH_BITS, SLOT_BITS = 22, 6
 
-#: Bits of the filter that picks the documents whose sets must be compared.
-FILTER_BITS = 24
-
-#: Prefix entries a task holds before it passes them on.
-FLUSH_ENTRIES = 2_000_000
-
-_CUTS = np.arange(1, 16, dtype=np.uint64) << np.uint64(60)
 
 
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -62,29 +65,22 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     sets = first_pass.where("slot IS NULL").select("id", "n_shingles", "set")
     rarity = spark.sparkContext.broadcast(_rarity(first_pass.where("slot IS NOT NULL")))
 
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    entries = written(
-        source.mapInArrow(lambda batches: _prefixes(batches, rarity.value, width, percent, buckets),
-                          "bucket int, entries binary")
-        .groupBy("bucket").applyInArrow(_shared, "key long, set long, size int, pos int"),
-        "shared-shingles")
-    entries = written(_with_partner(entries, percent), "candidate-shingles")
+    buckets = buckets_for(docs)
+    entries = written(shared_entries(source.mapInArrow(
+        lambda batches: _prefixes(batches, rarity.value, width, percent, buckets),
+        "bucket int, entries binary")), "shared-shingles")
+    entries = written(with_partner(entries, percent), "candidate-shingles")
 
     involved = entries.select("set").distinct().join(
         sets.groupBy("set").agg(F.min("id").alias("id")), "set")
-    wanted = spark.sparkContext.broadcast(_id_filter(involved))
+    wanted = spark.sparkContext.broadcast(bit_filter(involved.select(filter_place("id").alias("p"))))
     bodies = written(
-        source.select(_place("id"), "text")
+        source.select(filter_place("id"), "text")
         .mapInArrow(lambda batches: _bodies(batches, wanted.value, width),
                           "set long, shingles binary")
         .join(involved.select("set"), "set", "left_semi").dropDuplicates(["set"]), "set-bodies")
 
-    led = written(_leader_pairs(entries, percent), "leader-pairs")
-    links = written(_verified(led, bodies, percent), "links")
-    rest = _unconnected_pairs(entries, connected_components(links), percent)
-    more = _verified(rest.join(led, ["a", "b"], "left_anti"), bodies, percent)
-    roots = connected_components(links.union(more))
-
+    roots = link_components(entries, bodies, percent)
     rooted = (sets.join(roots, sets["set"] == roots["node"], "left")
               .select("id", "n_shingles", F.coalesce("component", "set").alias("root")))
     least = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("least"))
@@ -149,12 +145,7 @@ def _rarity(counts: DataFrame) -> np.ndarray:
 
 def _prefixes(batches: Iterator[pa.RecordBatch], rarity: np.ndarray, width: int, percent: int,
               buckets: int) -> Iterator[pa.RecordBatch]:
-    """The rarest shingles of every distinct set, packed by the bucket of their hash.
-
-    A shingle that several sets of this task share is known to be shared.  Only
-    one of its entries goes to the shingle's own bucket; the others are spread, so
-    that a very common shingle sends one entry a task to any one place.
-    """
+    """The rarest shingles of every distinct set of a task, packed for the exchange."""
     held, size, known = [], 0, set()
     for batch in batches:
         for _, _, part in slices(from_arrow(batch.column(1))):
@@ -166,122 +157,16 @@ def _prefixes(batches: Iterator[pa.RecordBatch], rarity: np.ndarray, width: int,
                 first = n - (percent * n + 99) // 100 + 1
                 order = np.argsort(rarity[shingles >> np.uint64(64 - SKETCH_BITS)],
                                    kind="stable")[:first]
-                entries = np.empty(first, _ENTRY)
+                entries = np.empty(first, ENTRY)
                 entries["key"], entries["set"] = shingles[order].view(np.int64), name
                 entries["size"], entries["pos"], entries["sure"] = n, np.arange(first), False
                 held.append(entries)
                 size += first
             if size >= FLUSH_ENTRIES:
-                yield _packed(held, buckets)
+                yield packed(held, buckets)
                 held, size, known = [], 0, set()
     if held:
-        yield _packed(held, buckets)
-
-
-_ENTRY = np.dtype([("key", "i8"), ("set", "i8"), ("size", "i4"), ("pos", "i4"), ("sure", "?")])
-
-
-def _packed(held: list[np.ndarray], buckets: int) -> pa.RecordBatch:
-    entries = np.concatenate(held)
-    entries = entries[np.argsort(entries["key"], kind="stable")]
-    key = entries["key"]
-    again = np.concatenate([[False], key[1:] == key[:-1]])
-    entries["sure"] = again
-    entries["sure"][:-1] |= again[1:]
-    place = mix(np.where(again, entries["set"] ^ key, key).view(np.uint64)) % np.uint64(buckets)
-    order = np.argsort(place, kind="stable")
-    entries, place = entries[order], place[order]
-    cuts = np.flatnonzero(np.diff(place)) + 1
-    return pa.RecordBatch.from_arrays(
-        [pa.array(place[np.concatenate([[0], cuts])].astype(np.int32)),
-         pa.array([e.tobytes() for e in np.split(entries, cuts)], pa.binary())],
-        ["bucket", "entries"])
-
-
-def _shared(table: pa.Table) -> pa.Table:
-    """The entries of one bucket whose shingle is in more than one set."""
-    entries = np.concatenate([np.frombuffer(v.as_buffer(), _ENTRY) for v in table["entries"]])
-    entries = entries[np.lexsort((~entries["sure"], entries["set"], entries["key"]))]
-    key, name = entries["key"], entries["set"]
-    entries = entries[np.concatenate([[True], (key[1:] != key[:-1]) | (name[1:] != name[:-1])])]
-    same = np.concatenate([[False], entries["key"][1:] == entries["key"][:-1], [False]])
-    entries = entries[entries["sure"] | same[1:] | same[:-1]]
-    return pa.table({n: np.ascontiguousarray(entries[n]) for n in ("key", "set", "size", "pos")})
-
-
-def _can_link(a: str, b: str, percent: int) -> str:
-    """Whether sets whose first shared shingle is this one can be similar enough.
-
-    The overlap is at most what either set has from this shingle on; sizes that
-    differ too much fail the same bound.
-    """
-    return (f"{100 + percent} * least({a}.size - {a}.pos, {b}.size - {b}.pos)"
-            f" >= {percent} * ({a}.size + {b}.size)")
-
-
-def _with_partner(entries: DataFrame, percent: int) -> DataFrame:
-    """The entries that can link with another set at their shingle.
-
-    Sets with the same size and position behave alike, so classes of them are
-    compared, whose number per shingle does not grow with the number of sets.
-    """
-    kinds = entries.groupBy("key", "size", "pos").agg(
-        (F.min("set") != F.max("set")).alias("several"))
-    alive = kinds.alias("x").join(
-        kinds.alias("y"),
-        F.expr("x.key = y.key AND (x.several OR x.size != y.size OR x.pos != y.pos) AND "
-               + _can_link("x", "y", percent)), "left_semi")
-    return entries.join(alive.select("key", "size", "pos"), ["key", "size", "pos"], "left_semi")
-
-
-def _leader_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """Each set with the leader of its shingle among sets of about its size.
-
-    Two overlapping scales of sizes are used, so similar sets share at least one.
-    """
-    step = float(np.log(100 / percent)) or 1.0
-    sized = entries.withColumn("shift", F.explode(F.array(F.lit(0.0), F.lit(0.5)))).withColumn(
-        "band", F.floor(F.log("size") / step + F.col("shift")))
-    leaders = sized.groupBy("key", "shift", "band").agg(
-        F.min(F.struct("pos", "size", "set")).alias("y"))
-    return (sized.alias("x").join(leaders, ["key", "shift", "band"])
-            .where("x.set != y.set AND " + _can_link("x", "y", percent))
-            .select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b"))
-            .distinct())
-
-
-def _unconnected_pairs(entries: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """The pairs that can link but lie in different components so far."""
-    known = (entries.join(components, entries["set"] == components["node"], "left")
-             .select("key", "set", "size", "pos", F.coalesce("component", "set").alias("part")))
-    mixed = known.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-    known = known.join(mixed.where("low != high").select("key"), "key", "left_semi")
-    kinds = known.select("key", "part", "size", "pos").distinct()
-    pairs = kinds.alias("x").join(
-        kinds.alias("y"),
-        F.expr("x.key = y.key AND x.part < y.part AND " + _can_link("x", "y", percent)))
-    return (pairs.select(F.struct("x.*").alias("x"), F.struct("y.*").alias("y"))
-            .join(known.alias("p"), F.expr(_same("x", "p")))
-            .join(known.alias("q"), F.expr(_same("y", "q")))
-            .select(F.least("p.set", "q.set").alias("a"), F.greatest("p.set", "q.set").alias("b"))
-            .distinct())
-
-
-def _same(a: str, b: str) -> str:
-    return " AND ".join(f"{a}.{c} = {b}.{c}" for c in ("key", "part", "size", "pos"))
-
-
-def _place(id_col: str) -> Column:
-    return F.pmod(F.xxhash64(id_col), F.lit(1 << FILTER_BITS))
-
-
-def _id_filter(involved: DataFrame) -> np.ndarray:
-    """A bit per hashed id, of fixed size: ids that are not involved mostly have none."""
-    rows = (involved.select(_place("id").alias("p")).groupBy(F.expr("p DIV 64").cast("int").alias("w"))
-            .agg(F.expr("bit_or(shiftleft(1L, int(p % 64)))").alias("bits")).toPandas())
-    out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    out[rows["w"].to_numpy(int)] = rows["bits"].to_numpy(np.int64)
-    return out
+        yield packed(held, buckets)
 
 
 def _bodies(batches: Iterator[pa.RecordBatch], wanted: np.ndarray,
@@ -295,29 +180,3 @@ def _bodies(batches: Iterator[pa.RecordBatch], wanted: np.ndarray,
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_set_id(s) for s in found], pa.int64()),
                  pa.array([s.tobytes() for s in found], pa.binary())], ["set", "shingles"])
-
-
-def _verified(pairs: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough, by their exact overlap."""
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = [similar(np.frombuffer(x.as_buffer(), np.uint64),
-                              np.frombuffer(y.as_buffer(), np.uint64), percent)
-                      for x, y in zip(batch.column(2), batch.column(3), strict=True)]
-            yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
-
-    x = bodies.select(F.col("set").alias("a"), F.col("shingles").alias("x"))
-    y = bodies.select(F.col("set").alias("b"), F.col("shingles").alias("y"))
-    return (pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
-            .mapInArrow(check, "a long, b long"))
-
-
-def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
-    """Whether 100 * intersection >= percent * union, for sorted arrays of distinct hashes."""
-    needed = percent * (len(x) + len(y))
-    parts = [np.diff(np.searchsorted(s, _CUTS), prepend=0, append=len(s)) for s in (x, y)]
-    if (100 + percent) * np.minimum(*parts).sum() < needed:
-        return False
-    both = np.concatenate([x, y])
-    both.sort(kind="stable")
-    return (100 + percent) * int(np.count_nonzero(both[1:] == both[:-1])) >= needed

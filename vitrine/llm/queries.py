@@ -5,14 +5,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.decontaminate import benchmark_copies
+from vitrine.llm.frames import crc32_remainder
+from vitrine.llm.hidden_markov import score_likelihood
 from vitrine.llm.jaccard_join import jaccard_components
+from vitrine.llm.language_id import identify_languages
+from vitrine.llm.line_dedup import deduplicate_lines
+from vitrine.llm.piece_sampling import decode_documents, encode_documents
+from vitrine.llm.quality_model import labelled_sample, score_quality
 from vitrine.llm.quality_rules import passes, rule_ledger
+from vitrine.llm.secret_scan import secret_scan
+from vitrine.llm.token_counts import token_counts
+
+#: Quality score from which a document counts as good.
+GOOD_SCORE = 0.3
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels."""
+    docs, held_out = read_documents(spark, folder), crc32_remainder("doc_id", 5) == 0
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    scores = score_quality(docs, labelled_sample(docs, labels))
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log likelihood of every document, learned from four fifths of them."""
+    held_out = crc32_remainder("doc_id", 5) == 1
+    scores = score_likelihood(read_documents(spark, folder), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that an earlier document holds."""
+    return deduplicate_lines(read_documents(spark, folder)).select(
+        "doc_id", "text", "removed_lines")
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that repeat a benchmark item, edited copies included."""
+    return benchmark_copies(read_documents(spark, folder),
+                            spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the least id among those its five-word shingles link it to."""
+    return jaccard_components(read_documents(spark, folder))
+
+
 def document_quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements, failed rules and the current policy's verdict for every document."""
     ledger = rule_ledger(read_documents(spark, folder))
@@ -21,6 +67,23 @@ def document_quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
         (~passes("base")).alias("base_failed"), passes().alias("kept"), "failed_rules")
 
 
-def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with the least id among those its five-word shingles link it to."""
-    return jaccard_components(read_documents(spark, folder))
+def sampled_document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """One sampled segmentation of every document, and the text its pieces decode to."""
+    return decode_documents(encode_documents(read_documents(spark, folder)))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in every document."""
+    return secret_scan(read_documents(spark, folder))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    docs, held_out = read_documents(spark, folder), crc32_remainder("doc_id", 3) == 1
+    found = identify_languages(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and which exceed the context length."""
+    return token_counts(read_documents(spark, folder))

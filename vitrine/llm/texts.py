@@ -127,7 +127,7 @@ class Spans:
     first: np.ndarray
 
 
-def _spans(texts: Texts, inside: np.ndarray) -> Spans:
+def runs(texts: Texts, inside: np.ndarray) -> Spans:
     """The longest runs of ``inside`` bytes that stay within one text."""
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -143,7 +143,7 @@ def _spans(texts: Texts, inside: np.ndarray) -> Spans:
 
 
 def words(texts: Texts) -> Spans:
-    return _spans(texts, ~is_white(texts.data))
+    return runs(texts, ~is_white(texts.data))
 
 
 def lines(texts: Texts) -> Spans:
@@ -155,14 +155,14 @@ def lines(texts: Texts) -> Spans:
     start, end = np.empty(first[-1], np.int64), np.empty(first[-1], np.int64)
     inner = np.ones(first[-1], bool)
     inner[first[:-1]] = False
-    start[inner], start[first[:-1]] = feeds[_ranges(low, high)] + 1, texts.start
+    start[inner], start[first[:-1]] = feeds[ranges(low, high)] + 1, texts.start
     inner = np.ones(first[-1], bool)
     inner[first[1:] - 1] = False
-    end[inner], end[first[1:] - 1] = feeds[_ranges(low, high)], texts.end
+    end[inner], end[first[1:] - 1] = feeds[ranges(low, high)], texts.end
     return Spans(start, end, np.repeat(np.arange(len(texts)), counts), first)
 
 
-def _ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+def ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """``low[0] .. high[0] - 1, low[1] .. high[1] - 1, ...``."""
     counts = high - low
     total = int(counts.sum())
@@ -170,14 +170,24 @@ def _ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(low - before, counts)
 
 
+class SpanHashes:
+    """64-bit hashes of any parts of an array, each of its content and length alone."""
+
+    def __init__(self, data: np.ndarray):
+        self.total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)),
+                  out=self.total[1:])
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        shift = powers(_INVERSE, len(self.total))[start]
+        return mix((self.total[end] - self.total[start]) * shift
+                   + (end - start).astype(np.uint64))
+
+
 def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray,
                lower: bool = False) -> np.ndarray:
-    """A 64-bit hash of every part, of its content and length alone."""
-    values = (lower_case(data) if lower else data).astype(np.uint64)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((values + np.uint64(1)) * powers(_BASE, len(data)), out=total[1:])
-    value = (total[end] - total[start]) * powers(_INVERSE, len(data) + 1)[start]
-    return mix(value + (end - start).astype(np.uint64))
+    """The hashes of parts of ``data``, with A-Z as a-z if ``lower``."""
+    return SpanHashes(lower_case(data) if lower else data).of(start, end)
 
 
 def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
