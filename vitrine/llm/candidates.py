@@ -13,7 +13,7 @@ yet; these are all compared, so no link between two components is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,12 +48,20 @@ def shared_entries(packs: DataFrame) -> DataFrame:
     return packs.groupBy("bucket").applyInArrow(shared, "key long, set long, size int, pos int")
 
 
-def link_components(entries: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
-    """``node``, ``component`` of all sets that link with another one."""
+def _as_hashes(body: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(body.as_buffer(), np.uint64)
+
+
+def link_components(entries: DataFrame, bodies: DataFrame, percent: int,
+                    read: Callable[[pa.Scalar], np.ndarray] = _as_hashes) -> DataFrame:
+    """``node``, ``component`` of all sets that link with another one.
+
+    ``bodies`` has a ``body`` per set, from which ``read`` makes its sorted hashes.
+    """
     led = written(leader_pairs(entries, percent), "leader-pairs")
-    links = written(verified(led, bodies, percent), "links")
+    links = written(verified(led, bodies, percent, read), "links")
     rest = unconnected_pairs(entries, connected_components(links), percent)
-    more = verified(rest.join(led, ["a", "b"], "left_anti"), bodies, percent)
+    more = verified(rest.join(led, ["a", "b"], "left_anti"), bodies, percent, read)
     return connected_components(links.union(more))
 
 
@@ -166,17 +174,17 @@ def bit_filter(places: DataFrame) -> np.ndarray:
     return out
 
 
-def verified(pairs: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, bodies: DataFrame, percent: int,
+             read: Callable[[pa.Scalar], np.ndarray] = _as_hashes) -> DataFrame:
     """The pairs whose sets are similar enough, by their exact overlap."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = [similar(np.frombuffer(x.as_buffer(), np.uint64),
-                              np.frombuffer(y.as_buffer(), np.uint64), percent)
+            linked = [similar(read(x), read(y), percent)
                       for x, y in zip(batch.column(2), batch.column(3), strict=True)]
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
-    x = bodies.select(F.col("set").alias("a"), F.col("shingles").alias("x"))
-    y = bodies.select(F.col("set").alias("b"), F.col("shingles").alias("y"))
+    x = bodies.select(F.col("set").alias("a"), F.col("body").alias("x"))
+    y = bodies.select(F.col("set").alias("b"), F.col("body").alias("y"))
     return (pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
             .mapInArrow(check, "a long, b long"))
 

@@ -77,7 +77,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     bodies = written(
         source.select(filter_place("id"), "text")
         .mapInArrow(lambda batches: _bodies(batches, wanted.value, width),
-                          "set long, shingles binary")
+                          "set long, body binary")
         .join(involved.select("set"), "set", "left_semi").dropDuplicates(["set"]), "set-bodies")
 
     roots = link_components(entries, bodies, percent)
@@ -179,4 +179,4 @@ def _bodies(batches: Iterator[pa.RecordBatch], wanted: np.ndarray,
             found = [s for s in shingle_sets(part, width) if len(s)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_set_id(s) for s in found], pa.int64()),
-                 pa.array([s.tobytes() for s in found], pa.binary())], ["set", "shingles"])
+                 pa.array([s.tobytes() for s in found], pa.binary())], ["set", "body"])

@@ -1,6 +1,6 @@
 """Fuzzy removal of repeated lines across all documents.
 
-Lines are compared as sets of five-character shingles.  MinHash signatures, cut
+Lines are compared as sets of eight-character shingles.  MinHash signatures, cut
 into bands, bring similar lines under a common key; every candidate pair is then
 verified by its exact Jaccard similarity, and distributed union-find joins linked
 lines.  Of each component the first line, by document id and position, stays.
@@ -47,7 +47,7 @@ from vitrine.llm.texts import (
     slices,
 )
 
-SHINGLE, BANDS, ROWS, PERCENT = 5, 8, 3, 80
+SHINGLE, BANDS, ROWS, PERCENT = 8, 8, 3, 80
 
 _FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
 
@@ -69,12 +69,19 @@ class Lines:
             lower_case(texts.data).tobytes().decode("utf-8", "replace").encode("utf-32-le"),
             np.uint32)
 
-    def shingles(self, factor: int, kind: type) -> np.ndarray:
-        """A hash of the ``SHINGLE`` characters from every character on."""
-        value = np.zeros(max(0, len(self.chars) - SHINGLE + 1), kind)
-        for k in range(SHINGLE):
-            value = value * kind(factor) + self.chars[k:k + len(value)]
-        return value
+
+def shingle_hashes(chars: np.ndarray, factor: int, kind: type) -> np.ndarray:
+    """A hash of the ``SHINGLE`` characters from every character on."""
+    value = np.zeros(max(0, len(chars) - SHINGLE + 1), kind)
+    for k in range(SHINGLE):
+        value = value * kind(factor) + chars[k:k + len(value)]
+    return value
+
+
+def line_shingles(line: pa.Scalar) -> np.ndarray:
+    """The sorted distinct shingles of a line."""
+    chars = np.frombuffer(line.as_py().decode().encode("utf-32-le"), np.uint32)
+    return np.unique(mix(shingle_hashes(chars, 0x9E3779B97F4A7C15, np.uint64)))
 
 
 def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id",
@@ -92,10 +99,10 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id",
         entries.select(F.pmod("set", F.lit(1 << FILTER_BITS)).alias("p"))))
     bodies = written(
         source.select("text").mapInArrow(lambda batches: _bodies(batches, wanted.value),
-                                         "set long, shingles binary")
+                                         "set long, body binary")
         .join(entries.select("set").distinct(), "set", "left_semi").dropDuplicates(["set"]),
         "line-bodies")
-    same = link_components(entries, bodies, PERCENT)
+    same = link_components(entries, bodies, PERCENT, line_shingles)
 
     places = written(source.mapInArrow(_places, f"{_kind(source, 'id')}, doc long, line long, "
                                                 "number int"), "line-places")
@@ -127,14 +134,13 @@ def _bands(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
             at.sort()
             n = line.end[at] - line.start[at] - SHINGLE + 1
             cuts = np.column_stack([line.start[at], line.start[at] + n]).reshape(-1)
-            hashes = np.append(line.shingles(0x9E3779B1, np.uint32), np.uint32(0))
-            hashes ^= hashes >> np.uint32(15)
+            hashes = np.append(shingle_hashes(line.chars, 0x9E3779B1, np.uint32), np.uint32(0))
+            hashes = (hashes ^ (hashes >> np.uint32(15))) * np.uint32(0x85EBCA6B)
+            hashes ^= hashes >> np.uint32(13)
             for band in range(BANDS):
                 key = np.full(len(at), band, np.uint64)
                 for factor in _FACTORS[band * ROWS:(band + 1) * ROWS]:
-                    mixed = hashes * factor
-                    mixed ^= mixed >> np.uint32(16)
-                    key = mix(key + np.minimum.reduceat(mixed, cuts)[::2])
+                    key = mix(key + np.minimum.reduceat(hashes * factor, cuts)[::2])
                 entries = np.zeros(len(at), ENTRY)
                 entries["key"], entries["set"] = key.view(np.int64), line.name[at]
                 entries["size"] = 1  # lengths say little about shingle sets of repetitive lines
@@ -148,7 +154,7 @@ def _bands(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
 
 
 def _bodies(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The shingle sets of the lines that pass the filter."""
+    """The characters of the lines that pass the filter."""
     for batch in batches:
         for _, _, part in slices(from_arrow(batch.column(0))):
             line = Lines(part)
@@ -156,11 +162,10 @@ def _bodies(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[p
             name, at = np.unique(line.name, return_index=True)
             at = at[((wanted[place >> 6] >> (place & 63)) & 1 == 1)[at]
                     & (line.end[at] - line.start[at] >= SHINGLE)]
-            hashes = mix(line.shingles(0x9E3779B97F4A7C15, np.uint64))
-            bodies = [np.unique(hashes[a:b - SHINGLE + 1]).tobytes()
+            bodies = [line.chars[a:b].tobytes().decode("utf-32-le").encode()
                       for a, b in zip(line.start[at].tolist(), line.end[at].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(line.name[at]), pa.array(bodies, pa.binary())], ["set", "shingles"])
+                [pa.array(line.name[at]), pa.array(bodies, pa.binary())], ["set", "body"])
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

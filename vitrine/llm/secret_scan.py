@@ -116,11 +116,14 @@ def train_ratio(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     counts = np.zeros((2, _SIZE * _SIZE))
     counts[rows["label"], rows["pair"]] = rows["n"]
     counts = counts.reshape(2, _SIZE, _SIZE)
-    # Random strings hardly depend on the character before, so few samples are enough.
-    likely = counts[1].sum(axis=0) + 1
-    random = (counts[1] + 50 * likely / likely.sum()) / (counts[1].sum(axis=1)[:, None] + 50)
-    ordinary = (counts[0] + 0.01) / (counts[0].sum(axis=1)[:, None] + 0.01 * _SIZE)
-    return np.log(random / ordinary)
+    # Trust in character frequencies keeps rare strings from explaining themselves.
+    return np.log(_transition_shares(counts[1], 50, 1) / _transition_shares(counts[0], 1000, 1))
+
+
+def _transition_shares(counts: np.ndarray, trust: float, unseen: float) -> np.ndarray:
+    """Transition probabilities, leaning on plain character frequencies where data are few."""
+    single = counts.sum(axis=0) + unseen
+    return (counts + trust * single / single.sum()) / (counts.sum(axis=1)[:, None] + trust)
 
 
 def find_spans(texts: Texts, ratio: np.ndarray) -> list[list[Span]]:
