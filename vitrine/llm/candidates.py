@@ -52,16 +52,12 @@ def _as_hashes(body: pa.Scalar) -> np.ndarray:
     return np.frombuffer(body.as_buffer(), np.uint64)
 
 
-def link_components(entries: DataFrame, bodies: DataFrame, percent: int,
-                    read: Callable[[pa.Scalar], np.ndarray] = _as_hashes) -> DataFrame:
-    """``node``, ``component`` of all sets that link with another one.
-
-    ``bodies`` has a ``body`` per set, from which ``read`` makes its sorted hashes.
-    """
+def link_components(entries: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
+    """``node``, ``component`` of all sets that link with another one."""
     led = written(leader_pairs(entries, percent), "leader-pairs")
-    links = written(verified(led, bodies, percent, read), "links")
+    links = written(verified(led, bodies, percent), "links")
     rest = unconnected_pairs(entries, connected_components(links), percent)
-    more = verified(rest.join(led, ["a", "b"], "left_anti"), bodies, percent, read)
+    more = verified(rest.join(led, ["a", "b"], "left_anti"), bodies, percent)
     return connected_components(links.union(more))
 
 
@@ -176,7 +172,10 @@ def bit_filter(places: DataFrame) -> np.ndarray:
 
 def verified(pairs: DataFrame, bodies: DataFrame, percent: int,
              read: Callable[[pa.Scalar], np.ndarray] = _as_hashes) -> DataFrame:
-    """The pairs whose sets are similar enough, by their exact overlap."""
+    """The pairs whose sets are similar enough, by their exact overlap.
+
+    ``bodies`` has a ``body`` per set, from which ``read`` makes its sorted hashes.
+    """
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = [similar(read(x), read(y), percent)

@@ -1,9 +1,9 @@
 """Fuzzy removal of repeated lines across all documents.
 
 Lines are compared as sets of eight-character shingles.  MinHash signatures, cut
-into bands, bring similar lines under a common key; every candidate pair is then
-verified by its exact Jaccard similarity, and distributed union-find joins linked
-lines.  Of each component the first line, by document id and position, stays.
+into bands, bring similar lines under common keys.  A line is compared with one
+leader per key, by exact Jaccard similarity, so a large group of similar lines costs
+no more comparisons than it has keys; distributed union-find joins linked lines.  Of each component the first line, by document id and position, stays.
 
 Lines that differ in A-Z case alone are one line from the start, as are lines of
 fewer characters than a shingle only when they are equal.  With 8 bands of 3 rows a
@@ -18,6 +18,7 @@ both id and text count as one document and keep the same lines.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,12 @@ from vitrine.llm.candidates import (
     FLUSH_ENTRIES,
     bit_filter,
     buckets_for,
-    link_components,
+    leader_pairs,
     packed,
     shared_entries,
+    verified,
 )
+from vitrine.llm.components import connected_components
 from vitrine.llm.frames import written
 from vitrine.llm.texts import (
     Texts,
@@ -78,12 +81,17 @@ def shingle_hashes(chars: np.ndarray, factor: int, kind: type) -> np.ndarray:
     return value
 
 
-def line_shingles(line: pa.Scalar) -> np.ndarray:
+@lru_cache(4096)
+def line_shingles(line: bytes) -> np.ndarray:
     """The sorted distinct shingles of a line."""
-    chars = np.frombuffer(line.as_py().decode().encode("utf-32-le"), np.uint32)
+    chars = np.frombuffer(line.decode().encode("utf-32-le"), np.uint32)
     return np.unique(mix(shingle_hashes(chars, 0x9E3779B97F4A7C15, np.uint64)))
 
 
+def _shingles_of(body: pa.Scalar) -> np.ndarray:
+    return line_shingles(body.as_py())
+
+
 def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """All columns of ``docs``, the text without repeated lines, and ``removed_lines``."""
@@ -102,7 +110,8 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id",
                                          "set long, body binary")
         .join(entries.select("set").distinct(), "set", "left_semi").dropDuplicates(["set"]),
         "line-bodies")
-    same = link_components(entries, bodies, PERCENT, line_shingles)
+    same = connected_components(verified(leader_pairs(entries, PERCENT), bodies, PERCENT,
+                                         _shingles_of))
 
     places = written(source.mapInArrow(_places, f"{_kind(source, 'id')}, doc long, line long, "
                                                 "number int"), "line-places")
