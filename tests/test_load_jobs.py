@@ -11,7 +11,7 @@ from vitrine.operators import records as R
 from vitrine.plans import catalog as CP
 from vitrine.plans import ingest as IN
 from vitrine.sources.store import ParquetStore
-from vitrine.sources.tables import ARTIFACT_TABLES, read_table
+from vitrine.sources.tables import ARTIFACT_TABLES, TABLE_SCHEMAS, read_table
 
 
 def _pages(spark, folder="sf0.01"):
@@ -102,18 +102,28 @@ def test_upsert_replaces_ids_and_is_stable_on_rerun(spark, tmp_store):
         assert r["rows_after"] == snapshot[r["table_name"]]
 
 
-def test_compaction_keeps_each_object_once(spark, tmp_store):
-    _copy_stored(spark, "odd", tmp_store)
-    IN.compact_stored_tables(spark, tmp_store)
+def test_compaction_undoes_repeated_loads_only(spark, tmp_store):
+    meta, media, colors = (TABLE_SCHEMAS[t] for t in ARTIFACT_TABLES)
     store = ParquetStore(tmp_store)
-    meta = store.read(spark, "artifact_metadata")
-    assert meta.count() == meta.select("id").distinct().count()
-    media = store.read(spark, "artifact_media")
-    assert media.count() == media.select("objectid").distinct().count()
-    colors = store.read(spark, "artifact_colors")
-    assert colors.count() == colors.distinct().count()
-    original = read_table(spark, data_dir("odd"), "artifact_metadata")
-    assert meta.select("id").distinct().count() == original.select("id").distinct().count()
+
+    def row(i, title):
+        return (i, title, *[None] * 10)
+
+    # 1 was loaded twice and repeats an entry; 2 once, repeating one; 3 has two versions.
+    grey, red = ("#1", "#2", "Grey", 0.5, "#3"), ("#4", "#5", "Red", 0.1, "#6")
+    store.append("artifact_metadata", spark.createDataFrame(
+        [row(1, "a"), row(1, "a"), row(2, "b"), row(3, "old"), row(3, "new")], meta))
+    store.append("artifact_media", spark.createDataFrame(
+        [(i, 1, 1, 1, 1, 1, 1) for i in (1, 1, 2, 3, 3)], media))
+    store.append("artifact_colors", spark.createDataFrame(
+        [(1, *grey)] * 4 + [(1, *red)] * 2 + [(2, *grey)] * 2 + [(3, *grey)] * 2, colors))
+    IN.compact_stored_tables(spark, tmp_store)
+    kept = {t: sorted(tuple(r)[:2] for r in store.read(spark, t).collect())
+            for t in ARTIFACT_TABLES}
+    assert kept["artifact_metadata"] == [(1, "a"), (2, "b"), (3, "new"), (3, "old")]
+    assert [i for i, _ in kept["artifact_media"]] == [1, 2, 3, 3]
+    assert kept["artifact_colors"] == [(1, "#1"), (1, "#1"), (1, "#4"), (2, "#1"), (2, "#1"),
+                                       (3, "#1"), (3, "#1")]
 
 
 def test_catalog_refresh_replaces_both_tables(spark, tmp_store):

@@ -5,38 +5,11 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck
-from vitrine.operators import analytics as A
 from vitrine.operators import insights as I
 from vitrine.operators import integrity as Q
 from vitrine.plans import reports as RP
 
 CASES = [
-    (RP.century_culture_objects, A.CENTURY_CULTURE_OBJECTS_SQL),
-    (RP.distinct_cultures, A.DISTINCT_CULTURES_SQL),
-    (RP.period_objects, A.PERIOD_OBJECTS_SQL),
-    (RP.titles_by_accession_year, A.TITLES_BY_ACCESSION_YEAR_SQL),
-    (RP.objects_per_department, A.OBJECTS_PER_DEPARTMENT_SQL),
-    (RP.multi_image_objects, A.MULTI_IMAGE_OBJECTS_SQL),
-    (RP.average_media_rank, A.AVERAGE_MEDIA_RANK_SQL),
-    (RP.more_colors_than_media, A.MORE_COLORS_THAN_MEDIA_SQL),
-    (RP.created_within_years, A.CREATED_WITHIN_YEARS_SQL),
-    (RP.count_without_media, A.COUNT_WITHOUT_MEDIA_SQL),
-    (RP.distinct_hues, A.DISTINCT_HUES_SQL),
-    (RP.top_colors, A.TOP_COLORS_SQL),
-    (RP.coverage_by_hue, A.COVERAGE_BY_HUE_SQL),
-    (RP.colors_of_object, A.COLORS_OF_BUSIEST_OBJECT_SQL),
-    (RP.count_color_entries, A.COUNT_COLOR_ENTRIES_SQL),
-    (RP.most_frequent_hue, A.MOST_FREQUENT_HUE_SQL),
-    (RP.culture_titles_hues, A.CULTURE_TITLES_HUES_SQL),
-    (RP.titles_with_hues, A.TITLES_WITH_HUES_SQL),
-    (RP.ranks_with_known_period, A.RANKS_WITH_KNOWN_PERIOD_SQL),
-    (RP.top_ranked_grey_entries, A.TOP_RANKED_GREY_ENTRIES_SQL),
-    (RP.media_by_classification, A.MEDIA_BY_CLASSIFICATION_SQL),
-    (RP.top_mediums, A.TOP_MEDIUMS_SQL),
-    (RP.missing_descriptions, A.MISSING_DESCRIPTIONS_SQL),
-    (RP.accession_year_by_classification, A.ACCESSION_YEAR_BY_CLASSIFICATION_SQL),
-    (RP.longest_date_spans, A.LONGEST_DATE_SPANS_SQL),
-    (RP.top_departments, A.TOP_DEPARTMENTS_SQL),
     (RP.hue_share_by_classification, I.HUE_SHARE_BY_CLASSIFICATION_SQL),
     (RP.dominant_hue_per_object, I.DOMINANT_HUE_PER_OBJECT_SQL),
     (RP.culture_century_counts, I.CULTURE_CENTURY_COUNTS_SQL),

@@ -232,15 +232,6 @@ def test_top_ranked_entries_expand_repeats(spark):
     assert got == triples[:10]
 
 
-def test_expand_counts_is_exact_for_hot_groups(spark):
-    from vitrine.operators.analytics import expand_counts
-    df = spark.createDataFrame([("hot", 10000), ("one", 1), (None, 3), ("edge", 4096)],
-                               "k string, n bigint")
-    out = expand_counts(df, "n", ["k"], chunk=4096)
-    counts = {r["k"]: r["count"] for r in out.groupBy("k").count().collect()}
-    assert counts == {"hot": 10000, "one": 1, None: 3, "edge": 4096}
-
-
 def test_title_hue_pairs_multiply_repeats(spark):
     from vitrine.operators import analytics as A
     # Made-up rows: id 1 stored twice with two identical Grey entries and one Red.

@@ -18,16 +18,10 @@ from pyspark.sql import functions as F
 _INTEGER_KIND = "BIGINT"
 
 # ISO-8601 date-time patterns with an explicit UTC offset, as sent in
-# ``lastupdate`` (for example 2025-11-02T10:00:00-0400): basic and extended
-# offsets, optional fractional seconds.
-ISO_INSTANT_PATTERNS = (
-    "yyyy-MM-dd'T'HH:mm:ssXX",
-    "yyyy-MM-dd'T'HH:mm:ssXXX",
-    "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXX",
-    "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "yyyy-MM-dd'T'HH:mm:ss.SSSXX",
-    "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
-)
+# ``lastupdate`` (for example 2025-11-02T10:00:00-0400): seconds and a fraction of
+# up to nine digits may be left out; the offset is +hh:mm, +hhmm, +hh or Z.
+ISO_INSTANT_PATTERNS = tuple(
+    f"yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]{offset}" for offset in ("XXX", "XX", "X"))
 
 
 def parse_json_text(text: Column) -> Column:

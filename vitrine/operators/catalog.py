@@ -98,14 +98,19 @@ def classification_choices(large: DataFrame) -> DataFrame:
     return large.where(F.col("name").isNotNull()).select("name").distinct()
 
 
-def catalog_vs_fetched_counts(catalog_records: DataFrame, kept: DataFrame) -> DataFrame:
+def catalog_vs_fetched_counts(catalog_records: DataFrame, kept: DataFrame,
+                              requested: DataFrame) -> DataFrame:
     """Catalog object count against distinct fetched ids, per classification name.
 
-    ``kept`` is the output of keep-first per fetch (needs classification_name, id).
+    ``kept`` is the output of keep-first per fetch (needs classification_name, id);
+    ``requested`` has the classification_name of every landed page, so a name whose
+    fetches kept no record still has a row.
     """
     catalog = (catalog_records.where(F.col("name").isNotNull())
                .groupBy("name").agg(F.max("objectcount").alias("objectcount")))
-    fetched = (kept.where(F.col("classification_name").isNotNull())
+    fetched = (kept.select("classification_name", "id")
+               .union(requested.distinct().select("classification_name", F.lit(None)))
+               .where(F.col("classification_name").isNotNull())
                .groupBy(F.col("classification_name").alias("name"))
                .agg(F.count_distinct("id").alias("fetched_objects")))
     joined = catalog.join(fetched, "name", "full_outer")

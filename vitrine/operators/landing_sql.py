@@ -287,8 +287,10 @@ CLASSIFICATION_CHOICES_SQL = _with_catalog(
 CATALOG_VS_FETCHED_COUNTS_SQL = "WITH " + CATALOG_CTES.strip() + ",\n" + LANDING_CTES.strip() + """
 , c AS (SELECT name, MAX(objectcount) AS objectcount FROM catalog WHERE name IS NOT NULL
         GROUP BY name),
-f AS (SELECT classification_name AS name, COUNT(DISTINCT id) AS fetched_objects FROM kept
-      GROUP BY ALL)
+f AS (SELECT p.classification_name AS name,
+             (SELECT COUNT(DISTINCT k.id) FROM kept k
+              WHERE k.classification_name = p.classification_name) AS fetched_objects
+      FROM (SELECT DISTINCT classification_name FROM object_pages) p)
 SELECT COALESCE(c.name, f.name) AS name, c.objectcount,
        COALESCE(f.fetched_objects, 0) AS fetched_objects,
        CASE WHEN c.objectcount IS NOT NULL AND c.objectcount <> 0

@@ -32,7 +32,7 @@ from vitrine.operators.pages import (
     records_array,
     select_usable_pages,
 )
-from vitrine.sources.tables import COLOR_COLUMNS, METADATA_COLUMNS, spread_for_cpu
+from vitrine.sources.tables import COLOR_COLUMNS, METADATA_COLUMNS
 
 INTEGER_FIELDS = ("id", "accessionyear", "imagecount", "mediacount", "colorcount",
                   "rank", "datebegin", "dateend")
@@ -99,7 +99,7 @@ def good_response_records(object_pages: DataFrame) -> DataFrame:
     This is the only step that parses record bodies; its output can be stored
     once (see :func:`vitrine.plans.landing.parse_landing`) and reused.
     """
-    landed = spread_for_cpu(object_pages.where(F.col("status") == 200)).select(
+    landed = object_pages.where(F.col("status") == 200).select(
         "run_id", "class_idx", "classification_name", "page", "fetched_at", "body")
     return explode_records(landed)
 

@@ -185,30 +185,42 @@ def upsert_stored_objects(spark: SparkSession, object_pages: DataFrame, target)
                                          "rows_inserted bigint, rows_after bigint")
 
 
+def _loads(stored: DataFrame, key: str) -> DataFrame:
+    """Per id: how often it is stored, and whether all its rows are equal."""
+    rest = F.struct(*[c for c in stored.columns if c != key])
+    return stored.groupBy(F.col(key).alias("_id")).agg(
+        F.count("*").alias("_loads"), (F.min(rest) == F.max(rest)).alias("_same"))
+
+
 def compact_stored_tables(spark: SparkSession, target) -> DataFrame:
-    """Rewrite the stored tables so each object is held once.
+    """Rewrite the stored tables so that an object loaded several times is held once.
 
-    Metadata and media keep one row per id (the greatest row, so the choice is
-    deterministic); colour entries keep each distinct entry of an object once.
-    Returns rows before and after per table.
+    Of an object whose stored rows are all equal, one metadata and one media row
+    stay, and each colour entry as often as one load wrote it, so entries that an
+    object really repeats are kept.  Where the stored versions of an object differ,
+    its colours cannot be told apart by version: such objects stay as they are, for
+    an upsert to refresh.  Returns rows before and after per table.
     """
     store = as_store(target)
+    stored = {name: store.read(spark, name) for name in ARTIFACT_TABLES}
+    meta = _loads(stored["artifact_metadata"], "id")
+    media = _loads(stored["artifact_media"], "objectid").toDF("_id", "_media", "_equal")
+    repeated = materialize(
+        meta.join(media, "_id", "left")
+        .where("_loads > 1 AND _same AND coalesce(_equal AND _media = _loads, true)")
+        .select("_id", "_loads"))
+    compacted = {}
+    for name, rows in stored.items():
+        # Equal rows become one with their count, and then as many as one load wrote.
+        counted = (rows.groupBy(*rows.columns).agg(F.count("*").alias("_n"))
+                   .join(repeated, F.col(ID_COLUMN[name]) == F.col("_id"), "left"))
+        copies = F.ceil(F.col("_n") / F.coalesce("_loads", F.lit(1))).cast("int")
+        compacted[name] = materialize(counted.select(
+            *rows.columns, F.explode(F.array_repeat(F.lit(0), copies)).alias("_one")).drop("_one"))
     results = []
-    for name in ARTIFACT_TABLES:
-        key = ID_COLUMN[name]
-        stored = store.read(spark, name)
-        before = stored.count()
-        if name == "artifact_colors":
-            compacted = stored.distinct()
-        else:
-            rest = [c for c in stored.columns if c != key]
-            compacted = (stored.groupBy(key).agg(F.max(F.struct(*rest)).alias("_r"))
-                         .select(key, *[F.col(f"_r.{c}").alias(c) for c in rest])
-                         .select(*stored.columns))
-        compacted = materialize(compacted)
-        after = compacted.count()
-        store.overwrite(name, compacted)
-        results.append((name, before, after))
+    for name, rows in compacted.items():
+        results.append((name, stored[name].count(), rows.count()))
+        store.overwrite(name, rows)
     return _counts_frame(spark, results, "table_name string, rows_before bigint, rows_after bigint")
 
 

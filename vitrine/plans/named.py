@@ -1,84 +1,47 @@
 """The named-query catalog and ad-hoc SQL over the stored tables.
 
-``NAMED_QUERIES`` maps each analytical question to the function that answers
-it; ``run_named_query`` looks one up, binds parameters (such as the artifact
-id) and returns the lazy result.  ``adhoc_sql`` registers the stored tables as
-temporary views under their own names and runs user SQL through Catalyst.
+Queries go by the names of their functions in :mod:`vitrine.plans.reports`, whose
+docstrings describe them.  ``adhoc_sql`` registers the stored tables as temporary
+views under their own names and runs user SQL through Catalyst.
 """
 
 from __future__ import annotations
 
+import inspect
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.plans import reports as RP
 from vitrine.sources.tables import register_views
 
-# Question -> (function over (spark, store, **params), parameter names).
-NAMED_QUERIES = {
-    "List all artifacts from the 11th century belonging to Byzantine culture.":
-        (RP.century_culture_objects, ("century", "culture", "collation")),
-    "What are the unique cultures represented in the artifacts?":
-        (RP.distinct_cultures, ("collation",)),
-    "List all artifacts from the Archaic Period.":
-        (RP.period_objects, ("period", "collation")),
-    "List artifact titles ordered by accession year in descending order.":
-        (RP.titles_by_accession_year, ()),
-    "How many artifacts are there per department?": (RP.objects_per_department, ()),
-    "Which artifacts have more than 1 image?": (RP.multi_image_objects, ("min_images",)),
-    "What is the average rank of all artifacts?": (RP.average_media_rank, ()),
-    "Which artifacts have a higher colorcount than mediacount?":
-        (RP.more_colors_than_media, ()),
-    "List all artifacts created between 1500 and 1600.":
-        (RP.created_within_years, ("from_year", "to_year")),
-    "How many artifacts have no media files?": (RP.count_without_media, ()),
-    "What are all the distinct hues used in the dataset?": (RP.distinct_hues, ()),
-    "What are the top 5 most used colors by frequency?": (RP.top_colors, ("k",)),
-    "What is the average coverage percentage for each hue?": (RP.coverage_by_hue, ()),
-    "List all colors used for a given artifact ID.": (RP.colors_of_object, ("artifact_id",)),
-    "What is the total number of color entries in the dataset?":
-        (RP.count_color_entries, ()),
-    "List artifact titles and hues for all artifacts belonging to the Byzantine culture.":
-        (RP.culture_titles_hues, ("culture", "collation")),
-    "List each artifact title with its associated hues.": (RP.titles_with_hues, ()),
-    "Get artifact titles, cultures, and media ranks where the period is not null.":
-        (RP.ranks_with_known_period, ()),
-    "Find artifact titles ranked in the top 10 that include the color hue 'Grey'.":
-        (RP.top_ranked_grey_entries, ("hue", "k")),
-    "How many artifacts exist per classification, and what is the average media count "
-    "for each?": (RP.media_by_classification, ()),
-    "Most Common Mediums Used Across Artifacts": (RP.top_mediums, ("k",)),
-    "Artifacts with Missing Descriptions": (RP.missing_descriptions, ()),
-    "Average Accession Year by Classification": (RP.accession_year_by_classification, ()),
-    "Artifacts with Longest Time Span Between Creation Dates": (RP.longest_date_spans, ("k",)),
-    "Top 5 Departments by Artifact Count": (RP.top_departments, ("k",)),
-    "Most Frequently Used Hue Across All Artifacts": (RP.most_frequent_hue, ()),
-}
+NAMED_QUERIES = {query.__name__: query for query in (
+    RP.accession_year_by_classification, RP.average_media_rank, RP.century_culture_objects,
+    RP.colors_of_object, RP.count_color_entries, RP.count_without_media, RP.coverage_by_hue,
+    RP.created_within_years, RP.culture_titles_hues, RP.distinct_cultures, RP.distinct_hues,
+    RP.longest_date_spans, RP.media_by_classification, RP.missing_descriptions,
+    RP.more_colors_than_media, RP.most_frequent_hue, RP.multi_image_objects,
+    RP.objects_per_department, RP.period_objects, RP.ranks_with_known_period,
+    RP.titles_by_accession_year, RP.titles_with_hues, RP.top_colors, RP.top_departments,
+    RP.top_mediums, RP.top_ranked_grey_entries)}
 
 
-def list_named_queries() -> list[str]:
-    """The questions the catalog can answer, in catalog order."""
-    return list(NAMED_QUERIES)
+def list_named_queries() -> dict[str, str]:
+    """Every query name with what it answers."""
+    return {name: inspect.getdoc(query) or "" for name, query in NAMED_QUERIES.items()}
 
 
-def takes_artifact_id(title: str) -> bool:
-    """Whether the question needs an artifact id bound."""
-    return "artifact_id" in NAMED_QUERIES[title][1]
+def takes_artifact_id(name: str) -> bool:
+    """Whether the query needs an artifact id bound."""
+    return "artifact_id" in inspect.signature(NAMED_QUERIES[name]).parameters
 
 
-def run_named_query(spark: SparkSession, store: str, title: str, **params) -> DataFrame:
-    """Run one named question; unknown parameters are rejected."""
-    if title not in NAMED_QUERIES:
-        raise KeyError(f"no named query {title!r}")
-    fn, allowed = NAMED_QUERIES[title]
-    unknown = set(params) - set(allowed)
-    if unknown:
-        raise TypeError(f"{title!r} takes no parameters {sorted(unknown)}")
-    if "artifact_id" in params:
-        artifact_id = int(params["artifact_id"])
-        if artifact_id < 1:
-            raise ValueError("artifact_id must be at least 1")
-        params["artifact_id"] = artifact_id
-    return fn(spark, store, **params)
+def run_named_query(spark: SparkSession, store: str, name: str, **params) -> DataFrame:
+    """Run one named query; missing and unknown parameters raise a TypeError."""
+    if name not in NAMED_QUERIES:
+        raise KeyError(f"no named query {name!r}")
+    query = NAMED_QUERIES[name]
+    inspect.signature(query).bind(spark, store, **params)
+    return query(spark, store, **params)
 
 
 def adhoc_sql(spark: SparkSession, store: str, sql: str,

@@ -181,8 +181,9 @@ def classification_choices(spark: SparkSession, store: str) -> DataFrame:
 
 def catalog_vs_fetched_counts(spark: SparkSession, store: str) -> DataFrame:
     """Catalog object counts against distinct fetched ids per classification."""
+    requested = read_table(spark, store, "object_pages").select("classification_name")
     return C.catalog_vs_fetched_counts(C.parse_catalog_pages(_catalog(spark, store)),
-                                       _kept(spark, store))
+                                       _kept(spark, store), requested)
 
 
 # ---------------------------------------------------------------- stored tables
@@ -253,19 +254,9 @@ def coverage_by_hue(spark, store):
     return A.coverage_by_hue(_colors(spark, store))
 
 
-def colors_of_object(spark, store, artifact_id=None):
-    """Colour entries of one object; defaults to the object with the most entries."""
-    colors = _colors(spark, store)
-    if artifact_id is None:
-        artifact_id = default_artifact_id(colors)
-    return A.colors_of_object(colors, artifact_id)
-
-
-def default_artifact_id(colors: DataFrame) -> int:
-    """The smallest positive object id among those with the most colour rows."""
-    row = (colors.where(F.col("objectid") >= 1).groupBy("objectid").count()
-           .orderBy(F.desc("count"), "objectid").limit(1).collect())
-    return int(row[0]["objectid"]) if row else 1
+def colors_of_object(spark, store, artifact_id):
+    """Colour entries of one object."""
+    return A.colors_of_object(_colors(spark, store), artifact_id)
 
 
 def count_color_entries(spark, store):

@@ -76,21 +76,6 @@ def read_table_or_empty(spark: SparkSession, store: str, name: str) -> DataFrame
         return spark.createDataFrame([], TABLE_SCHEMAS[name])
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when a scan yields fewer partitions than that.
-
-    A landing table written as one small file with one row group is read by a
-    single task, and the JSON parse that follows is CPU-bound.  When the scan
-    already has at least as many partitions as the cluster has cores -- always
-    the case for large inputs -- the frame is returned as is, so big inputs
-    never pay for an extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def read_jdbc_table(spark: SparkSession, url: str, table: str,
                     partition_column: str | None = None,
                     lower_bound: int | None = None, upper_bound: int | None = None,
