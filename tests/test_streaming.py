@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
+import json
 import os
 import shutil
 import tempfile
@@ -15,9 +17,10 @@ from vitrine.operators.records import usable_records
 from vitrine.operators.versions import latest_object_versions
 from vitrine.plans.ingest import ingest_all_classifications
 from vitrine.sources.store import ParquetStore
-from vitrine.sources.tables import ARTIFACT_TABLES, read_table
-from vitrine.streaming.ingest import run_stream_ingest
-from vitrine.streaming.latest_versions import run_latest_versions
+from vitrine.sources.tables import ARTIFACT_TABLES, OBJECT_PAGES_SCHEMA, read_table
+from vitrine.streaming import ingest
+from vitrine.streaming.ingest import IngestJob, run_stream_ingest
+from vitrine.streaming.latest_versions import LatestVersionsJob, run_latest_versions
 from vitrine.streaming.status_by_hour import STATUS_BY_HOUR_SQL, run_status_by_hour
 
 
@@ -64,35 +67,62 @@ def test_latest_versions_stream_equals_batch(spark, landed_parts):
     assert spark_rows(streamed) == spark_rows(batch)
 
 
-def test_stream_ingest_equals_batch_ingest(spark, landed_parts):
+def _assert_equals_batch_ingest(spark, job, pages):
+    """The tables of a streaming job hold what the batch job loads from ``pages``."""
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    expected = ingest_all_classifications(spark, pages, store)
+    assert spark_rows(job.totals(spark)) == spark_rows(expected)
+    for name in ARTIFACT_TABLES:
+        assert spark_rows(job.read(spark, name)) == spark_rows(ParquetStore(store).read(spark, name))
+
+
+def test_stream_ingest_equals_batch_ingest_after_every_run(spark, landed_parts):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     source = os.path.join(root, "landed")
-    first, rest = landed_parts
-    _arrive(first, source)
-    run_stream_ingest(spark, source, f"{root}/job", f"{root}/store",
-                      max_files_per_trigger=1, end_of_input=False)
-    _arrive(rest, source)
-    totals = run_stream_ingest(spark, source, f"{root}/job", f"{root}/store",
-                               max_files_per_trigger=1)
-    batch_store = f"{root}/batch"
-    expected = ingest_all_classifications(
-        spark, read_table(spark, data_dir("odd"), "object_pages"), batch_store)
-    assert spark_rows(totals) == spark_rows(expected)
-    for name in ARTIFACT_TABLES:
-        assert (spark_rows(ParquetStore(f"{root}/store").read(spark, name))
-                == spark_rows(ParquetStore(batch_store).read(spark, name)))
+    for files in (landed_parts[0], landed_parts[1][:1], landed_parts[1][1:]):
+        _arrive(files, source)
+        run_stream_ingest(spark, source, f"{root}/job", f"{root}/store", max_files_per_trigger=2)
+        _assert_equals_batch_ingest(spark, IngestJob(f"{root}/job", f"{root}/store"),
+                                    spark.read.parquet(source))
 
 
-def test_stream_ingest_replayed_batch_appends_once(spark):
-    from vitrine.streaming.ingest import IngestJob
+def test_replay_after_a_failed_write_stores_nothing_twice(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    pages = read_table(spark, data_dir("sf0.01"), "object_pages")
+    pages = read_table(spark, data_dir("odd"), "object_pages")
     job = IngestJob(f"{root}/job", f"{root}/store")
+
+    def fail(*_):
+        raise OSError("disk full")
+
+    with monkeypatch.context() as broken:
+        broken.setitem(ingest.STAGES, "artifact_media", fail)
+        with pytest.raises(OSError):
+            job(pages, 0)
+    assert job.read(spark, "artifact_metadata").count() > 0
     job(pages, 0)
-    job(pages, 0)  # the same micro-batch again, as after a restart before commit
-    job.flush(spark)
-    expected = ingest_all_classifications(spark, pages, f"{root}/batch")
-    assert spark_rows(job.totals(spark)) == spark_rows(expected)
-    for name in ARTIFACT_TABLES:
-        assert (ParquetStore(f"{root}/store").read(spark, name).count()
-                == ParquetStore(f"{root}/batch").read(spark, name).count())
+    _assert_equals_batch_ingest(spark, job, pages)
+
+
+def _page(spark, number, status, minute, ids, pages):
+    """A made-up response of one fetch."""
+    body = json.dumps({"info": {"pages": pages}, "records": [
+        {"id": i, "title": f"t{i}", "colors": [{"hue": "Grey"}]} for i in ids]})
+    at = dt.datetime(2025, 1, 1, 10, minute, tzinfo=dt.timezone.utc)
+    return spark.createDataFrame([(1, 1, "Coins", number, status, at, body)], OBJECT_PAGES_SCHEMA)
+
+
+@pytest.mark.parametrize(("late", "left"), [(2, [1]), (1, [])])
+def test_earlier_bad_response_that_lands_last_takes_its_page_back(spark, late, left):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = _page(spark, 2, 200, 20, [2], 2).union(_page(spark, 1, 200, 20, [1], 2))
+    last = _page(spark, late, 503, 10, [], 2)
+    load, versions = IngestJob(f"{root}/job", f"{root}/store"), LatestVersionsJob(f"{root}/ids")
+    for job in (load, versions):
+        job(first, 0)
+    assert sorted(r.id for r in load.read(spark, "artifact_metadata").collect()) == [1, 2]
+    for job in (load, versions):
+        job(last, 1)
+    for name, key in (("artifact_metadata", "id"), ("artifact_media", "objectid"),
+                      ("artifact_colors", "objectid")):
+        assert [r[key] for r in load.read(spark, name).collect()] == left
+    assert [(r.id, r.versions) for r in versions.result(spark).collect()] == [(i, 1) for i in left]

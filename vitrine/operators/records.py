@@ -15,6 +15,8 @@ map-side before it can overload one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -189,26 +191,26 @@ def restrict_fetches(records: DataFrame, fetches: list[tuple[int, int]] | None =
     return records
 
 
-def stage_metadata(kept: DataFrame) -> DataFrame:
-    """Rows for artifact_metadata from kept records."""
-    return kept.select(*METADATA_COLUMNS)
+def stage_metadata(kept: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Rows for artifact_metadata from kept records, with ``extra`` columns of theirs."""
+    return kept.select(*METADATA_COLUMNS, *extra)
 
 
-def stage_media(kept: DataFrame) -> DataFrame:
+def stage_media(kept: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Rows for artifact_media from kept records (id -> objectid, rank -> mediarank)."""
     return kept.select(F.col("id").alias("objectid"), "imagecount", "mediacount",
                        "colorcount", F.col("rank").alias("mediarank"),
-                       "datebegin", "dateend")
+                       "datebegin", "dateend", *extra)
+
 
+def stage_colors(kept: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Rows for artifact_colors: one per object entry of each kept record's colours.
 
-def stage_colors(kept: DataFrame, with_position: bool = False) -> DataFrame:
-    """Rows for artifact_colors: one per object entry of each kept record's colours."""
-    exploded = kept.select(F.col("id").alias("objectid"), "page", "pos",
-                           F.explode("colors").alias("c"))
-    cols = [F.col("objectid")] + [F.col(f"c.{c}").alias(c) for c in COLOR_COLUMNS[1:]]
-    if with_position:
-        cols += [F.col("page"), F.col("pos"), F.col("c.entry_index").alias("entry_index")]
-    return exploded.select(*cols)
+    ``extra`` names columns of the record, or fields of its ``entry``.
+    """
+    entries = kept.select("*", F.explode("colors").alias("entry"))
+    return entries.select(F.col("id").alias("objectid"),
+                          *[F.col(f"entry.{c}").alias(c) for c in COLOR_COLUMNS[1:]], *extra)
 
 
 def profile_columns(df: DataFrame) -> DataFrame:

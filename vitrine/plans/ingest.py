@@ -233,7 +233,7 @@ def preview_staged(object_pages: DataFrame, run_id: int, classification_name: st
     """
     kept = _kept_for(object_pages, [run_id], classification_name)
     meta = kept.select("id", "page", "pos").orderBy("page", "pos").limit(n)
-    colors = (R.stage_colors(kept, with_position=True)
+    colors = (R.stage_colors(kept, ("page", "pos", "entry.entry_index"))
               .select(F.col("objectid").alias("id"), "page", "pos", "entry_index")
               .orderBy("page", "pos", "entry_index").limit(n))
     numbered = Window.orderBy("page", "pos")

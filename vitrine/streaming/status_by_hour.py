@@ -1,11 +1,9 @@
 """Landed responses per hour of landing and HTTP status, as a stream.
 
 Copies of a response are dropped by a streaming deduplication on
-(run_id, class_idx, page, fetched_at).  Without a watermark every response is
-counted however late it arrives; the deduplication state then holds one key
-per response.  With ``allowed_lateness`` (for example ``"2 days"``) state older
-than the watermark is dropped, bounding memory, and rows later than that are
-no longer counted.
+(run_id, class_idx, page, fetched_at).  There is no watermark: every response is
+counted however late it arrives.  The deduplication state holds one key per
+response, which the RocksDB state store keeps on disk.
 
 Counts are emitted in update mode; each micro-batch writes its changed
 (window, status) rows under its batch id, and the current result is, per
@@ -36,24 +34,18 @@ GROUP BY ALL
 """
 
 
-def status_by_hour_stream(landed: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
+def status_by_hour_stream(landed: DataFrame) -> DataFrame:
     """Streaming counts of distinct responses per (hour window, status)."""
-    if allowed_lateness:
-        landed = (landed.withWatermark("fetched_at", allowed_lateness)
-                  .dropDuplicatesWithinWatermark(RESPONSE_KEYS))
-    else:
-        landed = landed.dropDuplicates(RESPONSE_KEYS)
-    return (landed.groupBy(F.window("fetched_at", "1 hour").start.alias("window_start"),
+    return (landed.dropDuplicates(RESPONSE_KEYS)
+            .groupBy(F.window("fetched_at", "1 hour").start.alias("window_start"),
                            "status")
             .agg(F.count("*").alias("responses")))
 
 
 def run_status_by_hour(spark: SparkSession, source: str, checkpoint: str, output: str,
-                       allowed_lateness: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Process all landed files available now; return the current counts."""
-    counts = status_by_hour_stream(read_landing_stream(spark, source, max_files_per_trigger),
-                                   allowed_lateness)
+    counts = status_by_hour_stream(read_landing_stream(spark, source, max_files_per_trigger))
     writer = (counts.writeStream.outputMode("update")
               .foreachBatch(lambda df, batch_id: write_batch(df, output, batch_id)))
     run_available(writer, checkpoint)
