@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from vitrine.operators import records as R
 from vitrine.plans import catalog as CP
 from vitrine.plans import ingest as IN
-from vitrine.sources.store import ParquetStore
+from vitrine.sources.store import JdbcStore, ParquetStore
 from vitrine.sources.tables import ARTIFACT_TABLES, TABLE_SCHEMAS, read_table
 
 
@@ -153,3 +154,31 @@ def test_staged_tables_pair_up(spark):
     colors = R.stage_colors(kept).select(F.col("objectid").alias("id"))
     assert colors.join(meta_ids.distinct(), "id", "left_anti").count() == 0
     assert kept.agg(F.sum("ncolors")).first()[0] == R.stage_colors(kept).count()
+
+
+def test_unreachable_database_is_an_error_not_an_empty_table(spark, monkeypatch):
+    class Unreachable:
+        def load(self):
+            raise ConnectionError("no route")
+
+    store = JdbcStore("jdbc:none")
+    monkeypatch.setattr(store, "_reader", lambda *_: Unreachable())
+    with pytest.raises(ConnectionError):
+        store.read(spark, "artifact_metadata")
+
+
+def test_failed_write_reports_the_tables_written_before(spark, tmp_store, monkeypatch):
+    append = ParquetStore.append
+
+    def broken(self, name, df):
+        if name == "artifact_media":
+            raise OSError("disk full")
+        append(self, name, df)
+
+    monkeypatch.setattr(ParquetStore, "append", broken)
+    with pytest.raises(IN.PartialLoadError) as failed:
+        IN.ingest_all_classifications(
+            spark, read_table(spark, data_dir("odd"), "object_pages"), tmp_store)
+    assert failed.value.table == "artifact_media"
+    assert failed.value.written == [
+        ("artifact_metadata", ParquetStore(tmp_store).read(spark, "artifact_metadata").count())]

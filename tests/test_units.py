@@ -16,6 +16,7 @@ from vitrine.operators import approx as X
 from vitrine.operators import landing_sql as L
 from vitrine.operators import pages as P
 from vitrine.operators import records as R
+from vitrine.plans.landing import quarantine_rejected
 from vitrine.sources.tables import OBJECT_PAGES_SCHEMA
 
 T0 = dt.datetime(2026, 1, 1, 10, 0, 0)
@@ -243,3 +244,23 @@ def test_title_hue_pairs_multiply_repeats(spark):
                  key=lambda r: (r[0] or "", r[1] or ""))
     assert got == sorted([("T", "Grey")] * 4 + [("T", "Red")] * 2 + [(None, None)],
                          key=lambda r: (r[0] or "", r[1] or ""))
+
+
+def test_rejected_responses_are_set_aside_once(spark, tmp_store):
+    rows = [page(1, 0, "A", 1, records=[rec(1)], pages=4),
+            page(1, 0, "A", 2, status=503), page(1, 0, "A", 2, status=503),
+            page(1, 0, "A", 3, body="<html>"), page(1, 0, "A", 4, records=[])]
+    verdicts = quarantine_rejected(frame(spark, rows), tmp_store)
+    assert verdicts.count() == 4
+    aside = spark.read.parquet(f"{tmp_store}/quarantined_pages.parquet").collect()
+    assert sorted((r.page, r.reason, r.body) for r in aside if r.page > 2) == [
+        (3, "malformed", "<html>"), (4, "no_records", '{"records": []}')]
+    assert [(r.reason, r.body) for r in aside if r.page == 2] == [("status", None)]
+
+
+def test_last_value_of_a_repeated_key_counts(spark):
+    body = '{"info": {"pages": 9, "pages": 1}, "records": [{"id": 1, "id": 2}]}'
+    pages = frame(spark, [page(1, 0, "A", 1, body=body)])
+    verdict = P.parse_page_envelopes(pages).first()
+    assert (verdict.reason, verdict.total_pages) == (None, 1)
+    assert [r.id for r in R.extract_page_records(pages).collect()] == [2]

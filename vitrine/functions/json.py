@@ -11,7 +11,7 @@ whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Variant type names that mean "a JSON number".
@@ -24,6 +24,16 @@ ISO_INSTANT_PATTERNS = tuple(
     f"yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]{offset}" for offset in ("XXX", "XX", "X"))
 
 
+def last_repeated_key_counts(df: DataFrame) -> DataFrame:
+    """``df``, in whose session objects that repeat a key are parsed, the last value counting.
+
+    Without this setting Spark takes such text for malformed.  It is fixed when an
+    expression is built, so callers pass a frame through here before they parse.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def parse_json_text(text: Column) -> Column:
     """Parse JSON text into a VARIANT; malformed or null text gives null."""
     return F.try_parse_json(text)

@@ -16,6 +16,7 @@ from vitrine.functions.json import (
     iso_instant,
     json_bigint,
     json_string,
+    last_repeated_key_counts,
     parse_json_text,
 )
 from vitrine.operators.pages import body_is_object, records_array
@@ -48,7 +49,7 @@ def parse_catalog_pages(catalog_pages: DataFrame, run_id: int | None = None,
     With ``keep_record`` the whole record is kept as a VARIANT column
     ``record`` so fields beyond the typed ones pass through.
     """
-    pages = _run_pages(catalog_pages, run_id)
+    pages = last_repeated_key_counts(_run_pages(catalog_pages, run_id))
     doc = parse_json_text(F.col("body"))
     checked = pages.select("run_id", "page", "fetched_at", "body", doc.alias("_doc"))
     checked = checked.select(

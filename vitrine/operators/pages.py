@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.json import json_int, parse_json_text
+from vitrine.functions.json import json_int, last_repeated_key_counts, parse_json_text
 
 RESPONSE_KEYS = ["run_id", "class_idx", "page", "fetched_at"]
 FETCH_KEYS = ["run_id", "class_idx"]
@@ -53,6 +53,24 @@ def envelope_reason(status: Column, body: Column, is_object: Column,
             .when(records.isNull() | (F.size(records) == 0), F.lit("no_records")))
 
 
+def checked_responses(object_pages: DataFrame) -> DataFrame:
+    """Every landed row with its ``body`` and the columns of its verdict."""
+    parsed = parse_json_text(F.col("body"))
+    records = records_array(F.col("_doc"))
+    count = F.size(records)
+    return (last_repeated_key_counts(object_pages)
+            .select("run_id", "class_idx", "classification_name", "page",
+                    "status", "fetched_at", "body", parsed.alias("_doc"))
+            .select("run_id", "class_idx", "classification_name", "page",
+                    "status", "fetched_at",
+                    envelope_reason(F.col("status"), F.col("body"),
+                                    body_is_object(F.col("body"), F.col("_doc")),
+                                    records).alias("reason"),
+                    F.when(count >= 0, count.cast("int")).alias("record_count"),
+                    json_int(F.col("_doc"), "$.info.pages").alias("total_pages"),
+                    "body"))
+
+
 def parse_page_envelopes(object_pages: DataFrame) -> DataFrame:
     """One row per distinct landed response with its validation verdict.
 
@@ -61,25 +79,15 @@ def parse_page_envelopes(object_pages: DataFrame) -> DataFrame:
     list), total_pages (``info.pages`` when it is a JSON integer).
     Copies of a response (equal run_id, class_idx, page, fetched_at) count once.
     """
-    parsed = parse_json_text(F.col("body"))
-    records = records_array(F.col("_doc"))
-    checked = (object_pages
-               .select("run_id", "class_idx", "classification_name", "page",
-                       "status", "fetched_at", "body", parsed.alias("_doc"))
-               .select("run_id", "class_idx", "classification_name", "page",
-                       "status", "fetched_at",
-                       envelope_reason(F.col("status"), F.col("body"),
-                                       body_is_object(F.col("body"), F.col("_doc")),
-                                       records).alias("reason"),
-                       F.size(records).alias("_n"),
-                       json_int(F.col("_doc"), "$.info.pages").alias("total_pages")))
-    checked = checked.select(
-        "run_id", "class_idx", "classification_name", "page", "status",
-        "fetched_at", "reason",
-        F.when(F.col("_n") >= 0, F.col("_n").cast("int")).alias("record_count"),
-        "total_pages")
     # Dedup after the body is gone: only the small verdict rows are shuffled.
-    return checked.dropDuplicates(RESPONSE_KEYS)
+    return checked_responses(object_pages).drop("body").dropDuplicates(RESPONSE_KEYS)
+
+
+def rejected_responses(object_pages: DataFrame) -> DataFrame:
+    """The distinct responses that cannot be used, with reason and body."""
+    return (checked_responses(object_pages).where(F.col("reason").isNotNull())
+            .select("run_id", "class_idx", "classification_name", "page", "status",
+                    "fetched_at", "reason", "body").dropDuplicates(RESPONSE_KEYS))
 
 
 def earliest_response_per_page(envelopes: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from vitrine.functions.json import (
     json_bigint,
     json_double,
     json_string,
+    last_repeated_key_counts,
     parse_json_text,
 )
 from vitrine.operators.pages import (
@@ -78,7 +79,7 @@ def explode_records(responses: DataFrame) -> DataFrame:
     fetched_at and body.  Adds pos and every record field plus ``colors``
     (see :func:`color_entries`) and ``ncolors``.
     """
-    exploded = (responses
+    exploded = (last_repeated_key_counts(responses)
                 .select("run_id", "class_idx", "classification_name", "page",
                         "fetched_at",
                         F.posexplode(records_array(parse_json_text(F.col("body"))))

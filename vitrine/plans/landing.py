@@ -19,11 +19,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators.pages import parse_page_envelopes, select_usable_pages
+from vitrine.operators.pages import (
+    parse_page_envelopes,
+    rejected_responses,
+    select_usable_pages,
+)
 from vitrine.operators.records import good_response_records, records_of_usable_pages
 from vitrine.sources.store import as_store
 
 
+def quarantine_rejected(object_pages: DataFrame, target) -> DataFrame:
+    """Set unusable responses aside and return the verdict of every response.
+
+    ``quarantined_pages`` in the target holds each rejected response once, with the
+    reason and its body, for someone to look at or to request again.  The table is
+    replaced.  Verdicts without a reason are those to extract records from.
+    """
+    as_store(target).overwrite("quarantined_pages", rejected_responses(object_pages))
+    return parse_page_envelopes(object_pages)
+
+
 def parse_landing(spark: SparkSession, object_pages: DataFrame, target) -> DataFrame:
     """Write ``page_verdicts`` and ``page_records`` for the given landed rows.
 

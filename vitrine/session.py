@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 # measured sizes (broadcasting only what turned out small) and splits skewed
 # shuffle partitions; UTC keeps landing timestamps unambiguous; streaming state
 # (one key per landed response for exact deduplication) lives in RocksDB on
-# local disk with checkpointed snapshots instead of the JVM heap.
+# local disk with checkpointed snapshots instead of the JVM heap; checkpoints of a
+# load job are removed once nothing refers to them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -23,6 +24,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.sources.tables import TABLE_SCHEMAS, table_path
+from vitrine.sources.tables import NEVER_WRITTEN, TABLE_SCHEMAS, table_path
 
 
 @dataclass
@@ -29,7 +29,9 @@ class ParquetStore:
         try:
             spark.read.parquet(self.path(name)).schema
             return True
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() not in NEVER_WRITTEN:
+                raise
             return False
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
@@ -65,11 +67,10 @@ class JdbcStore:
         return reader
 
     def exists(self, spark: SparkSession, name: str) -> bool:
-        try:
-            self._reader(spark, name).load().schema
-            return True
-        except Exception:
-            return False
+        """Asked of the database's own table list, so a failed connection is an error."""
+        listed = (f"(SELECT table_name FROM information_schema.tables "
+                  f"WHERE lower(table_name) = '{name.lower()}') listed")
+        return not self._reader(spark, listed).load().isEmpty()
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         if name in TABLE_SCHEMAS and not self.exists(spark, name):

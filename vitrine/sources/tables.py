@@ -9,6 +9,7 @@ Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -57,6 +58,10 @@ CATALOG_PAGES_SCHEMA = T.StructType([
 ])
 
 
+# Errors of a Parquet read that mean "no such table yet": no folder, or no file in it.
+NEVER_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def table_path(store: str, name: str) -> str:
     """Location of a table inside a store folder."""
     return f"{store.rstrip('/')}/{name}.parquet"
@@ -69,10 +74,11 @@ def read_table(spark: SparkSession, store: str, name: str) -> DataFrame:
 
 def read_table_or_empty(spark: SparkSession, store: str, name: str) -> DataFrame:
     """Read a stored artifact table, or an empty frame when it was never written."""
-    from pyspark.errors import AnalysisException
     try:
         return read_table(spark, store, name)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NEVER_WRITTEN:
+            raise
         return spark.createDataFrame([], TABLE_SCHEMAS[name])
 
 
