@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, spark_rows
 from vitrine.plans.fetch import catalog_refresh_pipeline, ingest_pipeline
+from vitrine.sources import paged_api
 from vitrine.sources.paged_api import page_file, read_catalog_pages, read_object_pages
 from vitrine.sources.tables import read_table
 
@@ -33,7 +35,7 @@ def test_file_transport_lands_every_page(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     run, names, saved = _save_pages(spark, folder)
     landed = read_object_pages(spark, names, 77, transport="files", folder=folder, delay=0,
-                               pages_per_partition=2).collect()
+                               lanes=3).collect()
     got = {(r["classification_name"], r["page"]): (r["status"], r["body"]) for r in landed}
     for key, body in saved.items():
         if key in got:
@@ -70,3 +72,39 @@ def test_ingest_pipeline_from_saved_pages(spark, tmp_store):
     landed = read_table(spark, tmp_store, "object_pages")
     assert landed.where(F.col("run_id") == 9).count() > 0
     assert spark_rows(landed.select("run_id").distinct()) == [(9,)]
+
+
+class FailsAtFirst:
+    """Stands in for the API: five pages each, and no answer to the first request for "b"."""
+
+    def __init__(self):
+        self.failed = False
+
+    def fetch(self, endpoint, classification, page):
+        if classification == "b" and not self.failed:
+            self.failed = True
+            return 503, None
+        return 200, json.dumps({"info": {"pages": 5}, "records": [{"id": page}]})
+
+
+def test_every_page_is_requested_once_after_a_failed_first_answer(monkeypatch):
+    api = FailsAtFirst()
+    monkeypatch.setattr(paged_api, "_transport", lambda options: api)
+    reader = paged_api.CollectionPagesReader(
+        {"classifications": '["a", "b", "c"]', "delay": "0", "lanes": "4"})
+    rows = [row for lane in reader.partitions() for row in reader.read(lane)]
+    assert sorted((r[2], r[3]) for r in rows) == [(c, p) for c in "abc" for p in range(1, 6)]
+
+
+def test_pace_does_not_depend_on_the_number_of_pages(monkeypatch):
+    monkeypatch.setattr(paged_api, "_transport", lambda options: FailsAtFirst())
+    waited = []
+    monkeypatch.setattr(paged_api.time, "sleep", waited.append)
+    for names in ('["a"]', '["a", "c", "d", "e"]'):
+        reader = paged_api.CollectionPagesReader(
+            {"classifications": names, "delay": "0.5", "lanes": "2"})
+        lanes = reader.partitions()
+        waited.clear()
+        pages = [len(list(reader.read(lane))) for lane in lanes]
+        assert max(pages) - min(pages) <= 1
+        assert sorted(waited) == [0.0] * 2 + [1.0] * (sum(pages) - 2)

@@ -7,13 +7,14 @@ body -- exactly the shape of the landing tables, so the validation and ingest
 jobs apply unchanged.
 
 Object pages are fetched in parallel: on the driver, ``partitions()`` asks for
-page 1 of every requested classification to learn ``info.pages`` and splits
-the pages into ranges; executors fetch the ranges.  Every page in range is
-landed, even after a failure -- the sequential stop rules are applied later by
-the validation jobs.  Each task waits ``delay`` times the number of partitions
-between its requests, so all tasks together keep the API's pace of one
-request per ``delay`` seconds.  The catalog has no page count, so it is read
-in one partition until the first page without records.
+page 1 of every requested classification to learn ``info.pages`` and deals all
+pages out to a fixed number of ``lanes``; each lane is one task.  A classification
+whose first answer fails is read by one lane, which learns the page count itself.
+Every page in range is landed, even after a failure -- the sequential stop rules are
+applied later by the validation jobs.  A lane waits ``delay`` times the number of
+lanes between its requests, so all lanes together keep the API's pace of one
+request per ``delay`` seconds, however many pages there are.  The catalog has no
+page count, so it is read in one partition until the first page without records.
 
 Transports: ``http`` (``base_url``, with the caller's ``apikey``, timeouts and
 bounded retries) and ``files`` (saved responses below ``folder`` laid out as
@@ -24,6 +25,7 @@ without a network.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
 import os
 import time
@@ -110,13 +112,33 @@ def _utc_now() -> dt.datetime:
 
 
 @dataclass
-class PageRange(InputPartition):
-    class_idx: int
-    classification: str | None
-    first: int
-    last: int
+class Lane(InputPartition):
+    """One task's share of the pages.
+
+    ``last_pages`` has the last page of every classification, null where it is not
+    known.  Known pages are dealt to the lanes one by one, the others by classification.
+    """
+
+    number: int
+    lanes: int
+    names: list[str]
+    last_pages: list[int | None]
     wait: float
 
+    def known_pages(self):
+        """The (classification index, page) pairs of this lane."""
+        before = 0
+        for idx, last in enumerate(self.last_pages):
+            first = 1 + (self.number - before) % self.lanes
+            for page in range(first, (last or 0) + 1, self.lanes):
+                yield idx, page
+            before += last or 0
+
+    def unknown(self):
+        """The classifications this lane reads whole, by index."""
+        return [i for i, last in enumerate(self.last_pages)
+                if last is None and i % self.lanes == self.number]
+
 
 class CollectionPagesReader(DataSourceReader):
     def __init__(self, options):
@@ -124,24 +146,22 @@ class CollectionPagesReader(DataSourceReader):
         self.endpoint = self.options.get("endpoint", "object")
         self.run_id = int(self.options.get("run_id", 0))
         self.delay = float(self.options.get("delay", 0.2))
-        self.pages_per_partition = int(self.options.get("pages_per_partition", 10))
+        self.lanes = max(1, int(self.options.get("lanes", 8)))
 
     def partitions(self):
         if self.endpoint == "classification":
-            return [PageRange(0, None, 1, -1, self.delay)]
+            return [Lane(0, 1, [], [], self.delay)]
         names = json.loads(self.options.get("classifications", "[]"))
-        transport = _transport(self.options)
-        ranges = []
-        for idx, name in enumerate(names):
+        transport, last_pages = _transport(self.options), []
+        for name in names:
+            if last_pages:
+                time.sleep(self.delay)
             status, body = transport.fetch("object", name, 1)
-            last = _info_pages(body) if status == 200 else 1
-            for first in range(1, last + 1, self.pages_per_partition):
-                ranges.append((idx, name, first, min(last, first + self.pages_per_partition - 1)))
-        wait = self.delay * max(1, len(ranges))
-        return [PageRange(i, n, a, b, wait) for i, n, a, b in ranges] or \
-            [PageRange(0, None, 1, 0, 0.0)]
-
-    def read(self, partition: PageRange):
+            last_pages.append(_info_pages(body) if status == 200 else None)
+        return [Lane(i, self.lanes, names, last_pages, self.delay * self.lanes)
+                for i in range(self.lanes)]
+
+    def read(self, partition: Lane):
         transport = _transport(self.options)
         if self.endpoint == "classification":
             page = 1
@@ -155,12 +175,21 @@ class CollectionPagesReader(DataSourceReader):
                 if not records:
                     return
                 page += 1
-        for page in range(partition.first, partition.last + 1):
-            if page > partition.first:
-                time.sleep(partition.wait)
-            status, body = transport.fetch("object", partition.classification, page)
-            yield (self.run_id, partition.class_idx, partition.classification, page, status,
-                   _utc_now(), body)
+        waits = itertools.chain([0.0], itertools.repeat(partition.wait))
+
+        def land(idx, page):
+            time.sleep(next(waits))
+            name = partition.names[idx]
+            status, body = transport.fetch("object", name, page)
+            return self.run_id, idx, name, page, status, _utc_now(), body
+
+        for idx, page in partition.known_pages():
+            yield land(idx, page)
+        for idx in partition.unknown():
+            first = land(idx, 1)
+            yield first
+            for page in range(2, _info_pages(first[-1]) + 1):
+                yield land(idx, page)
 
 
 class CollectionPagesDataSource(DataSource):
