@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from vitrine.operators import analytics as A
+from vitrine.operators.integrity import stored_duplicate_ids
 from vitrine.plans.named import list_named_queries, run_named_query
 from vitrine.sources.store import ParquetStore
 from vitrine.sources.tables import COLOR_SCHEMA, MEDIA_SCHEMA, METADATA_SCHEMA
@@ -111,3 +112,14 @@ def test_one_shared_title_and_hue_spreads_over_tasks(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
     assert sum(sizes) == 20_000 and max(sizes) < 10_000
+
+
+def test_rows_that_differ_only_in_which_column_is_empty_are_variants(spark):
+    def table(schema, rows):
+        return spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema)
+
+    meta = table(METADATA_SCHEMA, [{"id": 1, "title": "x"}, {"id": 1, "culture": "x"},
+                                   {"id": 2, "title": "x"}, {"id": 2, "title": "x"}, {"id": 3}])
+    media = table(MEDIA_SCHEMA, [{"objectid": 4}, {"objectid": 4}])
+    assert sorted(tuple(r) for r in stored_duplicate_ids(meta, media).collect()) == [
+        ("artifact_media", 4, 2, 1), ("artifact_metadata", 1, 2, 2), ("artifact_metadata", 2, 2, 1)]

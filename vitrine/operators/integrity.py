@@ -6,7 +6,8 @@ both, and colour rows that disagree with their media row.
 
 Scale notes.  All are grouped counts on the object id (partial aggregation,
 then a shuffle of one row per id and map task) followed by equi-joins on
-distinct ids.
+distinct ids.  Rows with one id are compared by a 64-bit hash, so long descriptions
+are never shuffled.
 """
 
 from __future__ import annotations
@@ -18,7 +19,10 @@ from vitrine.sources.tables import MEDIA_COLUMNS, METADATA_COLUMNS
 
 
 def _duplicates(table: DataFrame, id_col: str, columns: tuple[str, ...], name: str) -> DataFrame:
-    distinct_rows = table.groupBy(*columns).agg(F.count("*").alias("_n"))
+    # Hashes skip nulls, so which columns are null is hashed too.
+    content = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+    distinct_rows = (table.select(id_col, content.alias("_content"))
+                     .groupBy(id_col, "_content").agg(F.count("*").alias("_n")))
     return (distinct_rows.groupBy(id_col)
             .agg(F.sum("_n").alias("rows"), F.count("*").alias("variants"))
             .where(F.col("rows") >= 2)
