@@ -10,8 +10,8 @@ The draws come from a hash of the row's key and the position in the text: a row
 gets the same pieces in every run, on any partition and in any batch.
 
 A piece's weight follows its rank in the vocabulary by Zipf's law, raised to
-``1 / temperature``: near 0 the likeliest segmentation is always drawn, and higher
-values mix more.  Characters without a piece become byte pieces, so decoding gives
+``1 / temperature``: low values favour the likeliest segmentation, and higher ones mix
+more.  Below 0.3 the weights of long words would leave the range of numbers.  Characters without a piece become byte pieces, so decoding gives
 back every text exactly.
 
 Defined results: a null text has null pieces, an empty one none; rows with equal
@@ -39,6 +39,8 @@ LITERAL = 0x110000
 #: Shift of Zipf's law; rank r has weight 1 / (r + SHIFT).
 SHIFT = 2.7
 
+LEAST_TEMPERATURE = 0.3
+
 #: Upper bits of a hash that lead to its place in the lattice's table.
 TOP_BITS = 20
 
@@ -76,6 +78,8 @@ class Lattice:
 
 
 def piece_lattice(vocabulary: Vocabulary, temperature: float = 1.0) -> Lattice:
+    if temperature < LEAST_TEMPERATURE:
+        raise ValueError(f"temperature must be at least {LEAST_TEMPERATURE}")
     pieces = list(vocabulary.text)
     chars = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32)
     length = np.array([len(p) for p in pieces])
@@ -209,7 +213,7 @@ def _filtered(parts: PreTokens, lattice: Lattice) -> Paths:
         if s == 0:
             if k and k % lattice.longest == 0:  # keep the weights of long parts within range
                 recent = [forward[b:b + m] for b in low[k - lattice.longest:k]]
-                scale = np.maximum.reduce(recent)
+                scale = recent[-1].copy()
                 for weights in recent:
                     weights /= scale
             total[a:a + m] = 0
