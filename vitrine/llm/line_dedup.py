@@ -1,12 +1,13 @@
 """Fuzzy removal of repeated lines across all documents.
 
 Lines are compared as sets of eight-character shingles.  MinHash signatures, cut
-into bands, bring similar lines under common keys.  A line is compared with one
-leader per key, by exact Jaccard similarity, so a large group of similar lines costs
-no more comparisons than it has keys; distributed union-find joins linked lines.  Of each component the first line, by document id and position, stays.
+into bands, bring similar lines under common keys.  Lines under one key are compared
+by exact Jaccard similarity, first with one leader and then, where they are not
+connected yet, with each other; distributed union-find joins linked lines.  Of each
+component the first line, by document id and position, stays.
 
 Lines that differ in A-Z case alone are one line from the start, as are lines of
-fewer characters than a shingle only when they are equal.  With 8 bands of 3 rows a
+fewer characters than a shingle only when they are equal.  With 11 bands of 4 rows a
 pair at the threshold of 0.8 is found with a probability of 99.7 %, closer pairs
 almost surely.
 
@@ -31,12 +32,10 @@ from vitrine.llm.candidates import (
     FLUSH_ENTRIES,
     bit_filter,
     buckets_for,
-    leader_pairs,
+    link_components,
     packed,
     shared_entries,
-    verified,
 )
-from vitrine.llm.components import connected_components
 from vitrine.llm.frames import written
 from vitrine.llm.texts import (
     Texts,
@@ -50,7 +49,7 @@ from vitrine.llm.texts import (
     slices,
 )
 
-SHINGLE, BANDS, ROWS, PERCENT = 8, 8, 3, 80
+SHINGLE, BANDS, ROWS, PERCENT = 8, 11, 4, 80
 
 _FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
 
@@ -110,8 +109,7 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id",
                                          "set long, body binary")
         .join(entries.select("set").distinct(), "set", "left_semi").dropDuplicates(["set"]),
         "line-bodies")
-    same = connected_components(verified(leader_pairs(entries, PERCENT), bodies, PERCENT,
-                                         _shingles_of))
+    same = link_components(entries, bodies, PERCENT, _shingles_of)
 
     places = written(source.mapInArrow(_places, f"{_kind(source, 'id')}, doc long, line long, "
                                                 "number int"), "line-places")
