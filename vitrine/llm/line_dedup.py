@@ -1,6 +1,6 @@
 """Fuzzy removal of repeated lines across all documents.
 
-Lines are compared as sets of eight-character shingles.  MinHash signatures, cut
+Lines are compared as sets of five-character shingles.  MinHash signatures, cut
 into bands, bring similar lines under common keys.  Lines under one key are compared
 by exact Jaccard similarity, first with one leader and then, where they are not
 connected yet, with each other; distributed union-find joins linked lines.  Of each
@@ -49,7 +49,7 @@ from vitrine.llm.texts import (
     slices,
 )
 
-SHINGLE, BANDS, ROWS, PERCENT = 8, 11, 4, 80
+SHINGLE, BANDS, ROWS, PERCENT = 5, 11, 4, 80
 
 _FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
 
