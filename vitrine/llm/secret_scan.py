@@ -44,6 +44,10 @@ ALPHABET = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-
 #: A string of at least this length is reported from this log-likelihood ratio on.
 RANDOM_LENGTH, RANDOM_RATIO = 16, 12.0
 
+#: Weight of the expected characters in either model, as a share of all its transitions,
+#: and the part of them that is spread evenly over the alphabet in identifiers.
+RANDOM_TRUST, USUAL_TRUST, UNSEEN = 0.05, 0.015, 0.001
+
 _SIZE = len(ALPHABET)
 _CODE = np.full(256, -1, np.int64)
 _CODE[list(ALPHABET)] = np.arange(_SIZE)
@@ -116,14 +120,28 @@ def train_ratio(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     counts = np.zeros((2, _SIZE * _SIZE))
     counts[rows["label"], rows["pair"]] = rows["n"]
     counts = counts.reshape(2, _SIZE, _SIZE)
+    return transition_ratio(counts.reshape(2, _SIZE, _SIZE))
+
+
+def transition_ratio(counts: np.ndarray) -> np.ndarray:
+    """The log ratio from the transition counts of identifiers and of secrets.
+
+    Only shares of the counts matter, so a string is judged alike in a small table and
+    in a large one.  Labelled secrets may use few characters; where they say nothing,
+    all characters are equally likely in a random string.
+    """
+    even = np.full(_SIZE, 1 / _SIZE)
+    single = counts[0].sum(axis=0) / max(1, counts[0].sum())
+    usual = (1 - UNSEEN) * single + UNSEEN * even
     # Trust in character frequencies keeps rare strings from explaining themselves.
-    return np.log(_transition_shares(counts[1], 50, 1) / _transition_shares(counts[0], 1000, 1))
+    return np.log(_transition_shares(counts[1], RANDOM_TRUST, even)
+                  / _transition_shares(counts[0], USUAL_TRUST, usual))
 
 
-def _transition_shares(counts: np.ndarray, trust: float, unseen: float) -> np.ndarray:
-    """Transition probabilities, leaning on plain character frequencies where data are few."""
-    single = counts.sum(axis=0) + unseen
-    return (counts + trust * single / single.sum()) / (counts.sum(axis=1)[:, None] + trust)
+def _transition_shares(counts: np.ndarray, trust: float, expected: np.ndarray) -> np.ndarray:
+    """Transition probabilities, leaning on ``expected`` after characters of a small share."""
+    shares = counts / max(1, counts.sum())
+    return (shares + trust * expected) / (shares.sum(axis=1)[:, None] + trust)
 
 
 def find_spans(texts: Texts, ratio: np.ndarray) -> list[list[Span]]:
