@@ -1,11 +1,9 @@
 """Training passages that repeat benchmark items, edited copies included.
 
-Every benchmark item is cut into three-word seeds.  Seeds that are far more
-frequent in the corpus than the rest of their item are everyday phrases and are
-left out; the frequencies within an item are compared, so an item that leaked into
-many documents keeps its seeds.  Documents that contain a seed are aligned with the
-item around it by Smith-Waterman local alignment over words, which tolerates
-changed, missing and inserted words.
+Every benchmark item is cut into three-word seeds.  Documents that contain a seed are
+aligned with the item around it by Smith-Waterman local alignment over words, which
+tolerates changed, missing and inserted words.  All seeds count, however frequent: an
+item that leaked into many documents makes its own seeds frequent.
 
 The benchmark is used in blocks of bounded size, each against all documents, so a
 large benchmark costs more passes and never more memory.
@@ -33,9 +31,6 @@ SEED = 3
 #: Benchmark text bytes that are broadcast at a time.
 BLOCK_BYTES = 8 << 20
 
-#: A seed this many times as frequent as its item's median seed is an everyday phrase.
-EVERYDAY = 20
-
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 #: Share of the best possible alignment score from which a passage counts as a copy.
@@ -62,12 +57,6 @@ class Block:
         at = np.minimum(np.searchsorted(self.seeds, hashes[maybe]), len(self.seeds) - 1)
         return maybe[self.seeds[at] == hashes[maybe]]
 
-    def only(self, chosen: np.ndarray) -> Block:
-        near = np.zeros(1 << 20, bool)
-        near[self.seeds[chosen] >> np.uint64(44)] = True
-        return Block(self.ids, self.items, self.seeds[chosen], self.item[chosen],
-                     self.place[chosen], near)
-
 
 def benchmark_copies(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                      text_col: str = "text", item_id_col: str = "item_id",
@@ -93,18 +82,8 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_i
         if not len(block.seeds):
             continue
         everything = spark.sparkContext.broadcast(block)
-        counts = np.zeros(len(block.seeds))
-        rows = (source.select("text").mapInArrow(lambda b, e=everything: _count(b, e.value),
-                                                 "seed int, n long")
-                .groupBy("seed").agg(F.sum("n").alias("n")).toPandas())
-        counts[rows["seed"]] = rows["n"]
-        counts = counts[np.searchsorted(block.seeds, block.seeds)]
-        usual = np.ones(len(block.items))
-        for i in np.unique(block.item):
-            usual[i] = max(1.0, np.median(counts[block.item == i]))
-        rare = spark.sparkContext.broadcast(block.only(counts <= EVERYDAY * usual[block.item]))
         found = found.union(source.mapInArrow(
-            lambda b, r=rare: _align(b, r.value, min_score, names), schema))
+            lambda b, e=everything: _align(b, e.value, min_score, names), schema))
     return found
 
 
@@ -118,9 +97,10 @@ def _block(table: pa.Table) -> Block:
     order = np.argsort(flat, kind="stable")
     item = np.repeat(np.arange(len(items)), [len(s) for s in seeds])
     place = np.concatenate([*(np.arange(len(s)) for s in seeds), np.zeros(0, int)])
-    block = Block(table["item_id"].to_pylist(), items, flat[order], item[order],
-                  place[order].astype(int), np.zeros(0, bool))
-    return block.only(np.ones(len(flat), bool))
+    near = np.zeros(1 << 20, bool)
+    near[flat >> np.uint64(44)] = True
+    return Block(table["item_id"].to_pylist(), items, flat[order], item[order],
+                 place[order].astype(int), near)
 
 
 def _hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,18 +112,6 @@ def _hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, seeds, span.first
 
 
-def _count(batches: Iterator[pa.RecordBatch], block: Block) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(len(block.seeds), np.int64)
-    for batch in batches:
-        for _, _, part in slices(from_arrow(batch.column(0))):
-            _, seeds, _ = _hashes(part)
-            counts += np.bincount(np.searchsorted(block.seeds, seeds[block.find(seeds)]),
-                                  minlength=len(counts))
-    some = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(counts[some])],
-                                     ["seed", "n"])
-
-
 def _align(batches: Iterator[pa.RecordBatch], block: Block, min_score: float,
            names: list[str]) -> Iterator[pa.RecordBatch]:
     """The copies in the documents of a task."""
