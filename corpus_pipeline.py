@@ -34,9 +34,17 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group of near duplicates."""
-    others = jaccard_components(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the least id of each group of near duplicates.
+
+    Rows are told apart by id and text, so different texts under one id are judged
+    each, and of rows that repeat both one stays.
+    """
+    rows = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    groups = jaccard_components(rows, id_col="__row").select("__row", "component_id").distinct()
+    first = (rows.select("__row", "doc_id").join(groups, "__row").groupBy("component_id")
+             .agg(F.min(F.struct("doc_id", "__row")).alias("first")).select("first.__row"))
+    return (rows.join(first, "__row", "left_semi").dropDuplicates(["__row"])
+            .select(*docs.columns))
 
 
 def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
