@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.collocations import collocations
 from vitrine.llm.decontaminate import benchmark_copies
 from vitrine.llm.frames import crc32_remainder
 from vitrine.llm.hidden_markov import score_likelihood
 from vitrine.llm.jaccard_join import jaccard_components
 from vitrine.llm.language_id import identify_languages
 from vitrine.llm.line_dedup import deduplicate_lines
+from vitrine.llm.merkle_manifest import folded, leaf_hash, merkle_manifest, siblings_hash
 from vitrine.llm.piece_sampling import decode_documents, encode_documents
 from vitrine.llm.quality_model import labelled_sample, score_quality
 from vitrine.llm.quality_rules import passes, rule_ledger
+from vitrine.llm.repeated_passages import remove_repeated_passages
 from vitrine.llm.secret_scan import secret_scan
 from vitrine.llm.token_counts import token_counts
 
@@ -87,3 +90,32 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed the context length."""
     return token_counts(read_documents(spark, folder))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that start elsewhere too."""
+    return remove_repeated_passages(read_documents(spark, folder)).select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(read_documents(spark, folder)).withColumnRenamed("grp", "lang")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's leaf, root and proof, checked after a change to a third of them.
+
+    The change turns the capitals A-Z of a text into small letters, so documents with a
+    capital no longer lead to the root.
+    """
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.when(crc32_remainder("doc_id", 3) == 0,
+                     F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    found = leaf_hash(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), changed)
+    manifest = merkle_manifest(read_documents(spark, folder), more=[found.alias("found")])
+    return manifest.withColumn("folded_root", folded("found")).select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root",
+        siblings_hash().alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
