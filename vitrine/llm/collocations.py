@@ -6,7 +6,8 @@ is easiest to cut into.  Everything is counted within a group, a language.
 
 A phrase is only as frequent as its rarest part, so candidates grow word by word: what
 follows a frequent phrase is summed up by hash, and only continuations that occur often
-enough become candidates.  The candidates then go into double-array tries, which every
+enough become candidates.  While one trie holds all phrases of a length, only those are
+summed up whose last words are a frequent phrase as well.  The candidates then go into double-array tries, which every
 task walks from all words at once; the accepted phrases of the tasks are summed up.
 A trie holds a bounded number of phrases.  More candidates make more tries, each sent
 out and counted by itself.
@@ -132,7 +133,7 @@ def _through_tries(source: DataFrame, phrases: DataFrame, limit: int, count: Cal
         some = phrases.where(F.pmod("id", F.lit(number)) == k).select("id", "path").toArrow()
         paths = some["path"].combine_chunks()
         trie = PhraseTrie(np.split(paths.flatten().to_numpy(), paths.offsets.to_numpy()[1:-1]))
-        sent = spark.sparkContext.broadcast((trie, some["id"].to_numpy()))
+        sent = spark.sparkContext.broadcast((trie, some["id"].to_numpy(), number == 1))
         out = out.union(written(source.select("key", "text").mapInArrow(
             lambda batches, sent=sent: count(batches, *sent.value), schema), "trie-counts"))
         sent.destroy()
@@ -152,8 +153,8 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["grp", "word", "hash", "n"])
 
 
-def _continued(batches: Iterator[pa.RecordBatch], trie: PhraseTrie,
-               ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _continued(batches: Iterator[pa.RecordBatch], trie: PhraseTrie, ids: np.ndarray,
+               whole: bool) -> Iterator[pa.RecordBatch]:
     """Which words follow the phrases of a trie, and how often."""
     held, size = [], 0
 
@@ -166,8 +167,12 @@ def _continued(batches: Iterator[pa.RecordBatch], trie: PhraseTrie,
 
     for batch in batches:
         for _, words, own in parts(batch, 0, 1):
-            for k, (at, state) in enumerate(trie.walk(words.hash, words.follows, own)):
-                on = (trie.number[state] >= 0) & words.follows[at + k]
+            n = len(words.hash)
+            for k, (at, state) in enumerate(trie.walk(words.hash, words.follows, n)):
+                on = trie.number[state] >= 0
+                frequent = np.full(n + 1, not whole)
+                frequent[at[on]] = True
+                on &= (at < own) & words.follows[at + k] & frequent[at + 1]
                 held.append(np.stack([ids[trie.number[state[on]]], words.hash[at[on] + k + 1]]))
                 size += held[-1].shape[1]
             if size >= HELD:
@@ -177,8 +182,8 @@ def _continued(batches: Iterator[pa.RecordBatch], trie: PhraseTrie,
         yield summed()
 
 
-def _accepted(batches: Iterator[pa.RecordBatch], trie: PhraseTrie,
-              ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _accepted(batches: Iterator[pa.RecordBatch], trie: PhraseTrie, ids: np.ndarray,
+              whole: bool) -> Iterator[pa.RecordBatch]:
     """How often each phrase of a trie occurs in a task's texts."""
     total = np.zeros(len(ids), np.int64)
     for batch in batches:

@@ -13,8 +13,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-#: Free places looked at together when a state's children are placed.
-_WINDOW = 128
+from vitrine.llm.texts import ranges
+
+#: Children from which a state gets places of its own.
+_LARGE = 12
 
 
 class PhraseTrie:
@@ -46,26 +48,33 @@ class PhraseTrie:
         self._place(np.concatenate(parent), np.concatenate(symbol), number)
 
     def _place(self, parent: np.ndarray, symbol: np.ndarray, number: np.ndarray) -> None:
-        """Give every state a place; states with many children choose first."""
+        """Give every state a place.
+
+        States with many children get 256 places each, whose gaps the others may use.
+        States with few try places at random, all at once, until none is left; those with
+        one child fit anywhere and come last.
+        """
         first = np.flatnonzero(np.diff(parent, prepend=-1))
         count = np.diff(np.append(first, len(parent)))
-        free = np.ones(4 * len(number) + 1024, bool)
+        large = np.flatnonzero(count >= _LARGE)
+        free = np.ones(2 * len(number) + 256 * (len(large) + 4), bool)
         free[0] = False
-        base, low = np.zeros(len(first), np.int64), 1
-        for j in np.argsort(-count, kind="stable")[:np.count_nonzero(count > 1)].tolist():
-            children = symbol[first[j]:first[j] + count[j]]
-            at = low
-            while True:
-                if at + 4 * _WINDOW + 256 > len(free):
-                    free = np.append(free, np.ones(len(free), bool))
-                tries = np.flatnonzero(free[at:at + _WINDOW]) + at - children[0]
-                fits = free[tries[:, None] + children].all(1)
-                if fits.any():
-                    break
-                at += _WINDOW
-                low = at if len(tries) < _WINDOW // 8 else low
-            base[j] = tries[fits.argmax()]
-            free[base[j] + children] = False
+        base = np.zeros(len(first), np.int64)
+        base[large] = 1 + 256 * np.arange(len(large))
+        free[np.repeat(base[large], count[large]) + symbol[ranges(first[large], (first + count)[large])]
+             ] = False
+        rng = np.random.default_rng(0)
+        for size in range(_LARGE - 1, 1, -1):
+            left = np.flatnonzero(count == size)
+            while len(left):
+                tries = rng.integers(1, len(free) - 256, len(left))
+                places = tries[:, None] + symbol[first[left][:, None] + np.arange(size)]
+                own = np.zeros(places.size, bool)
+                own[np.unique(places, return_index=True)[1]] = True
+                fits = (own.reshape(places.shape) & free[places]).all(1)
+                base[left[fits]] = tries[fits]
+                free[places[fits]] = False
+                left = left[~fits]
         alone = count == 1
         places = np.flatnonzero(free)[:np.count_nonzero(alone)]
         base[alone] = places - symbol[first[alone]]
