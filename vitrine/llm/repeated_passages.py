@@ -36,7 +36,7 @@ LENGTH, GRAM = 200, 48
 PASSAGE_STRINGS = 512
 
 #: Different passages of one key that are sorted together, and bytes sorted at a time.
-KEY_PASSAGES, SORT_BYTES = 4096, 1 << 20
+KEY_PASSAGES, SORT_BYTES = 4096, 1 << 19
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -87,8 +87,9 @@ def _compare(words: np.ndarray, x: np.ndarray, y: np.ndarray,
     """Common prefix of the strings at x and y, the byte of x after it, and whether x is less."""
     common, after = np.full(len(x), depth), np.zeros(len(x), np.int64)
     less, live = np.zeros(len(x), bool), np.arange(len(x))
+    x, y = x.copy(), y.copy()
     for k in range(0, depth, 8):
-        a, b = words[x[live] + k], words[y[live] + k]
+        a, b = words.take(x), words.take(y)
         if depth - k < 8:
             rest = np.uint64(8 * (8 - depth + k))
             a, b = a >> rest << rest, b >> rest << rest
@@ -99,9 +100,11 @@ def _compare(words: np.ndarray, x: np.ndarray, y: np.ndarray,
             common[i] = k + 7 - right
             after[i] = a >> (8 * right).astype(np.uint64) & np.uint64(255)
             less[i] = a < b
-            live = live[~differs]
+            live, x, y = live[~differs], x[~differs], y[~differs]
         if not len(live):
             break
+        x += 8
+        y += 8
     return common, after, less
 
 
