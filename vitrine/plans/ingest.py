@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 from vitrine.operators import pages as P
 from vitrine.operators import records as R
 from vitrine.operators.versions import latest_object_versions
+from vitrine.operators.withdrawals import newest_complete_fetches, withdrawn_ids
 from vitrine.session import checkpoint_root
+from vitrine.sources.split_store import ID_COLUMN, SplitStore
 from vitrine.sources.store import as_store
 from vitrine.sources.tables import ARTIFACT_TABLES
 
-ID_COLUMN = {"artifact_metadata": "id", "artifact_media": "objectid",
-             "artifact_colors": "objectid"}
-
 
 class PartialLoadError(RuntimeError):
     """A table write failed; ``written`` lists the tables already appended."""
@@ -156,35 +155,73 @@ def latest_version_records(object_pages: DataFrame) -> DataFrame:
         .dropDuplicates(["id"])
 
 
+def replace_objects(spark: SparkSession, store, ids: DataFrame,
+                    rows: dict[str, DataFrame] | None = None) -> None:
+    """Remove every stored row of ``ids`` (column ``id``) and insert ``rows``, table by table.
+
+    A split store rewrites only the parts that hold these ids and switches all tables at
+    once.  In other stores each table is rewritten whole; its new rows are checkpointed
+    first, so the rewrite never reads what it overwrites.
+    """
+    rows = rows or {}
+    if isinstance(store, SplitStore):
+        store.replace_objects(ids, rows)
+        return
+    gone = ids.select(F.col("id").alias("_gone"))
+    for name, key in ID_COLUMN.items():
+        left = store.read(spark, name).join(gone, F.col(key) == F.col("_gone"), "left_anti")
+        store.overwrite(name, materialize(left.unionByName(rows[name]) if name in rows else left))
+
+
+def stored_rows(spark: SparkSession, store, ids: DataFrame) -> DataFrame:
+    """Per id of ``ids`` how many rows each table stores: ``id`` and a column per table."""
+    out = ids.select("id")
+    for name, key in ID_COLUMN.items():
+        held = store.read(spark, name).groupBy(F.col(key).alias("id")).agg(F.count("*").alias(name))
+        out = out.join(held, "id", "left")
+    return out.na.fill(0)
+
+
 def upsert_stored_objects(spark: SparkSession, object_pages: DataFrame, target) -> DataFrame:
     """Replace every stored row of each fetched id by its newest version.
 
     For each table: rows of batch ids are removed, batch rows inserted, rows of
-    other ids kept as they are.  The new table is checkpointed before it
-    replaces the old one, so the rewrite never reads the files it overwrites.
-    Merging the same batch twice leaves the tables unchanged.
+    other ids kept as they are.  Merging the same batch twice leaves the tables
+    unchanged.
     """
     store = as_store(target)
     batch = materialize(latest_version_records(object_pages))
-    staged = stage_batch(batch)
-    batch_ids = batch.select(F.col("id").alias("_bid")).distinct()
-    results = []
-    for name in ARTIFACT_TABLES:
-        key = ID_COLUMN[name]
-        stored = store.read(spark, name)
-        cols = stored.columns
-        kept_rows = stored.join(batch_ids, F.col(key) == F.col("_bid"), "left_anti")
-        removed = stored.join(batch_ids, F.col(key) == F.col("_bid"), "left_semi").count()
-        inserted_rows = materialize(staged[name])
-        inserted = inserted_rows.count()
-        merged = materialize(kept_rows.unionByName(inserted_rows.select(*cols)))
-        after = merged.count()
-        store.overwrite(name, merged)
-        results.append((name, removed, inserted, after))
+    staged = {name: rows.select(*store.read(spark, name).columns)
+              for name, rows in stage_batch(batch).items()}
+    removed = stored_rows(spark, store, batch).agg(*[F.sum(n).alias(n) for n in ID_COLUMN]).first()
+    replace_objects(spark, store, batch.select("id"), staged)
+    results = [(name, removed[name] or 0, staged[name].count(), store.read(spark, name).count())
+               for name in ARTIFACT_TABLES]
     return _counts_frame(spark, results, "table_name string, rows_removed bigint, "
                                          "rows_inserted bigint, rows_after bigint")
 
 
+def remove_withdrawn_objects(spark: SparkSession, object_pages: DataFrame, target) -> DataFrame:
+    """Remove the stored objects that the source no longer lists.
+
+    Only a complete fetch can show that an object is gone, so objects of a
+    classification without one stay (see :mod:`vitrine.operators.withdrawals`).
+    Returns every removed id with the rows removed from each table.  A second run
+    removes nothing.
+    """
+    store = as_store(target)
+    verdicts = materialize(P.parse_page_envelopes(object_pages))
+    usable = P.select_usable_pages(verdicts)
+    fetches = materialize(newest_complete_fetches(verdicts, usable))
+    pages = usable.join(fetches.select("run_id", "class_idx"), ["run_id", "class_idx"], "left_semi")
+    listed = R.usable_records(object_pages, pages, drop_copies=False).select("id")
+    gone = withdrawn_ids(store.read(spark, "artifact_metadata"), fetches, listed)
+    removed = materialize(stored_rows(spark, store, gone))
+    replace_objects(spark, store, removed.select("id"))
+    return removed.select("id", *[F.col(f"artifact_{t}").alias(f"{short}_rows") for t, short in (
+        ("metadata", "metadata"), ("media", "media"), ("colors", "color"))])
+
+
 def _loads(stored: DataFrame, key: str) -> DataFrame:
     """Per id: how often it is stored, and whether all its rows are equal."""
     rest = F.struct(*[c for c in stored.columns if c != key])
@@ -209,18 +246,17 @@ def compact_stored_tables(spark: SparkSession, target) -> DataFrame:
         meta.join(media, "_id", "left")
         .where("_loads > 1 AND _same AND coalesce(_equal AND _media = _loads, true)")
         .select("_id", "_loads"))
+    before = {name: rows.count() for name, rows in stored.items()}
     compacted = {}
     for name, rows in stored.items():
         # Equal rows become one with their count, and then as many as one load wrote.
-        counted = (rows.groupBy(*rows.columns).agg(F.count("*").alias("_n"))
-                   .join(repeated, F.col(ID_COLUMN[name]) == F.col("_id"), "left"))
-        copies = F.ceil(F.col("_n") / F.coalesce("_loads", F.lit(1))).cast("int")
+        counted = (rows.join(repeated, F.col(ID_COLUMN[name]) == F.col("_id"))
+                   .groupBy(*rows.columns, "_loads").agg(F.count("*").alias("_n")))
+        copies = F.ceil(F.col("_n") / F.col("_loads")).cast("int")
         compacted[name] = materialize(counted.select(
             *rows.columns, F.explode(F.array_repeat(F.lit(0), copies)).alias("_one")).drop("_one"))
-    results = []
-    for name, rows in compacted.items():
-        results.append((name, stored[name].count(), rows.count()))
-        store.overwrite(name, rows)
+    replace_objects(spark, store, repeated.select(F.col("_id").alias("id")), compacted)
+    results = [(name, before[name], store.read(spark, name).count()) for name in ARTIFACT_TABLES]
     return _counts_frame(spark, results, "table_name string, rows_before bigint, rows_after bigint")
 
 

@@ -1,6 +1,9 @@
 """Where stored tables live: a folder of Parquet datasets or a JDBC database.
 
-Both stores offer the same four operations -- read, append, overwrite and
+Jobs that replace or remove stored objects change a :class:`SplitStore` part by part and
+all tables at once; in the plain stores below they rewrite one whole table after another.
+
+All stores offer the same four operations -- read, append, overwrite and
 exists -- so the load jobs are written once.  Appends skip an empty batch
 without creating the table, matching a loader that only writes when it has
 rows.
@@ -13,6 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.sources.split_store import SplitStore
 from vitrine.sources.tables import NEVER_WRITTEN, TABLE_SCHEMAS, table_path
 
 
@@ -96,8 +100,8 @@ class JdbcStore:
         self._writer(df, name, "overwrite").save()
 
 
-def as_store(target) -> ParquetStore | JdbcStore:
+def as_store(target) -> ParquetStore | JdbcStore | SplitStore:
     """Accept a store object or a folder path."""
-    if isinstance(target, (ParquetStore, JdbcStore)):
+    if isinstance(target, (ParquetStore, JdbcStore, SplitStore)):
         return target
     return ParquetStore(str(target))
