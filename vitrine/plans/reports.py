@@ -16,6 +16,7 @@ from vitrine.operators import catalog as C
 from vitrine.operators import insights as I
 from vitrine.operators import integrity as Q
 from vitrine.operators import pages as P
+from vitrine.operators import palettes as PA
 from vitrine.operators import records as R
 from vitrine.operators import versions as V
 from vitrine.plans import ingest as IN
@@ -373,3 +374,8 @@ def approx_accession_year_quantiles(spark, store):
 def approx_top_colors(spark, store, min_share=0.01):
     """Heavily used colours and their shares."""
     return X.approx_top_colors(_colors(spark, store), min_share)
+
+
+def similar_objects_by_palette(spark, store, k=5):
+    """For every object with colours, the ``k`` objects with the most similar ones."""
+    return PA.similar_objects(_colors(spark, store), IN.materialize, k)
