@@ -25,6 +25,7 @@ from vitrine.operators.pages import (
     select_usable_pages,
 )
 from vitrine.operators.records import good_response_records, records_of_usable_pages
+from vitrine.operators.rejects import unused_entries, unused_responses
 from vitrine.sources.store import as_store
 
 
@@ -39,6 +40,20 @@ def quarantine_rejected(object_pages: DataFrame, target) -> DataFrame:
     return parse_page_envelopes(object_pages)
 
 
+def quarantine_rejected_input(object_pages: DataFrame, target) -> DataFrame:
+    """Keep every response and record that a load leaves out in ``quarantined_input``.
+
+    The table is replaced and returned.  Each row has the reason and the content as it
+    came, so losses can be looked at and replayed.
+    """
+    verdicts = parse_page_envelopes(object_pages)
+    usable = select_usable_pages(verdicts)
+    store = as_store(target)
+    store.overwrite("quarantined_input", unused_responses(object_pages, verdicts, usable)
+                    .unionByName(unused_entries(object_pages, usable)))
+    return store.read(object_pages.sparkSession, "quarantined_input")
+
+
 def parse_landing(spark: SparkSession, object_pages: DataFrame, target) -> DataFrame:
     """Write ``page_verdicts`` and ``page_records`` for the given landed rows.
 

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from vitrine.operators import analytics as A
 from vitrine.operators import approx as X
 from vitrine.operators import catalog as C
+from vitrine.operators import history as H
 from vitrine.operators import insights as I
 from vitrine.operators import integrity as Q
+from vitrine.operators import lateness as LT
 from vitrine.operators import pages as P
 from vitrine.operators import palettes as PA
 from vitrine.operators import records as R
+from vitrine.operators import spelling as SP
 from vitrine.operators import versions as V
 from vitrine.plans import ingest as IN
 from vitrine.sources.tables import read_table
@@ -379,3 +382,26 @@ def approx_top_colors(spark, store, min_share=0.01):
 def similar_objects_by_palette(spark, store, k=5):
     """For every object with colours, the ``k`` objects with the most similar ones."""
     return PA.similar_objects(_colors(spark, store), IN.materialize, k)
+
+
+def build_object_history(spark, store):
+    """Every state that each fetched object held, and when."""
+    return H.object_history(R.usable_records(_pages(spark, store)))
+
+
+def stored_value_changes(spark, store):
+    """The stored metadata and media values that merging the newest versions would change."""
+    newest = IN.materialize(IN.latest_version_records(_pages(spark, store)))
+    return (H.value_changes("artifact_metadata", _meta(spark, store), R.stage_metadata(newest), "id")
+            .union(H.value_changes("artifact_media", _media(spark, store), R.stage_media(newest),
+                                   "objectid")))
+
+
+def late_responses_by_fetch(spark, store):
+    """Per fetch the responses that landed over an hour after the page before them."""
+    return LT.late_responses(_pages(spark, store))
+
+
+def value_spelling_variants(spark, store):
+    """Stored values that differ only in case, accents or white space."""
+    return SP.spelling_variants(_meta(spark, store))
