@@ -18,40 +18,56 @@ from vitrine.llm.piece_sampling import encode_documents
 from vitrine.llm.quality_rules import passes, rule_ledger
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with a prefix on every column, so that no result of an operator replaces one.
+
+    ``row`` tells rows by id and text, so that different texts under one id are judged each.
+    """
+    return docs.select(*[F.col(c).alias(f"in_{c}") for c in docs.columns],
+                       F.xxhash64("doc_id", "text").alias("row"))
+
+
+def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` under their own names again."""
+    return rows.select(*[F.col(f"in_{c}").alias(c) for c in docs.columns])
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the current quality policy."""
-    return rule_ledger(docs, keep=docs.columns).where(passes()).select(*docs.columns)
+    """Documents that pass the current quality policy; those without words do not."""
+    rows = _apart(docs)
+    ledger = rule_ledger(rows, "in_doc_id", "in_text", keep=rows.columns)
+    return _restored(ledger.where(passes()), docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that an earlier one holds.
 
-    A document whose every word is held elsewhere has nothing left and goes.
+    A document whose every word is held elsewhere has nothing left and goes; null and
+    empty texts stay as they are.
     """
-    left = deduplicate_lines(docs).where(
-        (F.col("removed_lines") == 0) | F.col("text").rlike(r"[^ \t-\r]"))
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    left = deduplicate_lines(_apart(docs), "in_doc_id", "in_text").where(
+        (F.col("removed_lines") == 0) | F.col("in_text").rlike(r"[^ \t-\r]"))
+    return _restored(left.withColumn("in_n_chars", F.length("in_text").cast("long")), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the least id of each group of near duplicates.
 
-    Rows are told apart by id and text, so different texts under one id are judged
-    each, and of rows that repeat both one stays.
+    Of rows that repeat both id and text one stays; null and empty texts are no duplicates.
     """
-    rows = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
-    groups = jaccard_components(rows, id_col="__row").select("__row", "component_id").distinct()
-    first = (rows.select("__row", "doc_id").join(groups, "__row").groupBy("component_id")
-             .agg(F.min(F.struct("doc_id", "__row")).alias("first")).select("first.__row"))
-    return (rows.join(first, "__row", "left_semi").dropDuplicates(["__row"])
-            .select(*docs.columns))
+    rows = _apart(docs)
+    groups = jaccard_components(rows, "row", "in_text").select("row", "component_id").distinct()
+    first = (rows.select("row", "in_doc_id").join(groups, "row").groupBy("component_id")
+             .agg(F.min(F.struct("in_doc_id", "row")).alias("first")).select("first.row"))
+    return _restored(rows.join(first, "row", "left_semi").dropDuplicates(["row"]), docs)
 
 
 def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that repeat no benchmark item."""
+    """Documents that repeat no benchmark item; null and empty texts repeat none."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaked = benchmark_copies(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    rows = _apart(docs)
+    leaked = benchmark_copies(rows, benchmark, "row", "in_text").select("row").distinct()
+    return _restored(rows.join(leaked, "row", "left_anti"), docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
