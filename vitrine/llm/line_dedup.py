@@ -46,6 +46,7 @@ from vitrine.llm.texts import (
     lines,
     lower_case,
     mix,
+    ranges,
     slices,
 )
 
@@ -80,6 +81,18 @@ def shingle_hashes(chars: np.ndarray, factor: int, kind: type) -> np.ndarray:
     return value
 
 
+def distinct_shingles(chars: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """How many different shingles begin at the ``count`` characters from each start on.
+
+    Sets whose sizes differ too much cannot be similar, so such lines are never compared.
+    """
+    hashes = mix(shingle_hashes(chars, 0x9E3779B97F4A7C15, np.uint64))[ranges(start, start + count)]
+    row = np.repeat(np.arange(len(start), dtype=np.uint64), count)
+    both = np.sort((row << np.uint64(44)) | (hashes >> np.uint64(20)))
+    new = np.append(True, both[1:] != both[:-1])
+    return np.bincount((both[new] >> np.uint64(44)).astype(np.int64), minlength=len(start))
+
+
 @lru_cache(4096)
 def line_shingles(line: bytes) -> np.ndarray:
     """The sorted distinct shingles of a line."""
@@ -144,13 +157,14 @@ def _bands(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
             hashes = np.append(shingle_hashes(line.chars, 0x9E3779B1, np.uint32), np.uint32(0))
             hashes = (hashes ^ (hashes >> np.uint32(15))) * np.uint32(0x85EBCA6B)
             hashes ^= hashes >> np.uint32(13)
+            sizes = distinct_shingles(line.chars, line.start[at], n)
             for band in range(BANDS):
                 key = np.full(len(at), band, np.uint64)
                 for factor in _FACTORS[band * ROWS:(band + 1) * ROWS]:
                     key = mix(key + np.minimum.reduceat(hashes * factor, cuts)[::2])
                 entries = np.zeros(len(at), ENTRY)
                 entries["key"], entries["set"] = key.view(np.int64), line.name[at]
-                entries["size"] = 1  # lengths say little about shingle sets of repetitive lines
+                entries["size"] = sizes
                 held.append(entries)
                 size += len(at)
         if size >= FLUSH_ENTRIES:
