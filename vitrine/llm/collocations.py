@@ -40,7 +40,7 @@ WITHIN = 80
 TRIE_PHRASES = 1 << 20
 
 #: Text bytes and pairs of hashes that a task handles at a time.
-PART_BYTES, HELD = 1 << 21, 1 << 21
+PART_BYTES, HELD = 1 << 19, 1 << 20
 
 
 class PhraseWords:
@@ -143,7 +143,7 @@ def _through_tries(source: DataFrame, phrases: DataFrame, limit: int, count: Cal
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct words of every part of the texts and how often they occur."""
     for batch in batches:
-        for a, words, own in parts(batch, 1, 2):
+        for a, words, own in parts(batch, 1, 2, 2 * PART_BYTES):
             name, at, n = np.unique(words.hash[:own], return_index=True, return_counts=True)
             texts = [words.data[i:j].tobytes() for i, j in
                      zip(words.start[at].tolist(), words.end[at].tolist(), strict=True)]
