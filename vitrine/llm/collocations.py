@@ -23,6 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +40,9 @@ WITHIN = 80
 #: Phrases in one trie, about 60 MB of arrays.
 TRIE_PHRASES = 1 << 20
 
+#: Phrases whose counts travel together, and tasks whose counts are added up at a time.
+SEGMENT, TASKS = 1 << 14, 64
+
 #: Text bytes and pairs of hashes that a task handles at a time.
 PART_BYTES, HELD = 1 << 19, 1 << 20
 
@@ -111,7 +115,8 @@ def collocations(docs: DataFrame, text_col: str = "text", group_col: str = "lang
                     F.xxhash64(path).alias("id")), "phrases")
         candidates = candidates.union(level)
 
-    counts = _through_tries(source, candidates, trie_phrases, _accepted, "id long, n long")
+    counts = _through_tries(source, candidates, trie_phrases, _accepted,
+                            "tasks int, segment int, counts binary", _added)
     counted = written(candidates.join(counts.groupBy("id").agg(F.sum("n").alias("a")), "id")
                       .where(F.col("a") >= least)
                       .select("grp", "phrase", F.size("path").alias("words"), "a"), "counted")
@@ -121,21 +126,25 @@ def collocations(docs: DataFrame, text_col: str = "text", group_col: str = "lang
 
 
 def _through_tries(source: DataFrame, phrases: DataFrame, limit: int, count: Callable,
-                   schema: str) -> DataFrame:
+                   schema: str, add: Callable | None = None) -> DataFrame:
     """What ``count`` finds in the texts with tries of all phrases, at most ``limit`` in each.
 
+    ``add`` makes the function that sums up arrays of counts of a segment into ``id`` and ``n``.
     Every trie's result is written before the next trie is built, so that one is held at a time.
     """
     spark = source.sparkSession
     number = -(-phrases.count() // limit)
-    out = spark.createDataFrame([], schema)
+    out = spark.createDataFrame([], "id long, n long" if add else schema)
     for k in range(number):
         some = phrases.where(F.pmod("id", F.lit(number)) == k).select("id", "path").toArrow()
         paths = some["path"].combine_chunks()
         trie = PhraseTrie(np.split(paths.flatten().to_numpy(), paths.offsets.to_numpy()[1:-1]))
         sent = spark.sparkContext.broadcast((trie, some["id"].to_numpy(), number == 1))
-        out = out.union(written(source.select("key", "text").mapInArrow(
-            lambda batches, sent=sent: count(batches, *sent.value), schema), "trie-counts"))
+        found = source.select("key", "text").mapInArrow(
+            lambda batches, sent=sent: count(batches, *sent.value), schema)
+        if add:
+            found = found.groupBy("tasks", "segment").applyInArrow(add(sent), "id long, n long")
+        out = out.union(written(found, "trie-counts"))
         sent.destroy()
     return out
 
@@ -184,15 +193,29 @@ def _continued(batches: Iterator[pa.RecordBatch], trie: PhraseTrie, ids: np.ndar
 
 def _accepted(batches: Iterator[pa.RecordBatch], trie: PhraseTrie, ids: np.ndarray,
               whole: bool) -> Iterator[pa.RecordBatch]:
-    """How often each phrase of a trie occurs in a task's texts."""
+    """How often each phrase of a trie occurs in a task's texts, in arrays of ``SEGMENT`` counts."""
     total = np.zeros(len(ids), np.int64)
     for batch in batches:
         for _, words, own in parts(batch, 0, 1):
             for _, state in trie.walk(words.hash, words.follows, own):
                 number = trie.number[state]
                 total += np.bincount(number[number >= 0], minlength=len(ids))
-    found = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(total[found])], ["id", "n"])
+    segments = [s.tobytes() for s in np.split(total, range(SEGMENT, len(total), SEGMENT))]
+    tasks = np.full(len(segments), TaskContext.get().partitionId() // TASKS, np.int32)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(tasks), pa.array(np.arange(len(segments), dtype=np.int32)),
+         pa.array(segments, pa.binary())], ["tasks", "segment", "counts"])
+
+
+def _added(sent: Broadcast) -> Callable[[pa.Table], pa.Table]:
+    """Sums up one segment's counts over some tasks, for the phrases that occur."""
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c.as_buffer(), np.int64) for c in table["counts"])
+        found = np.flatnonzero(total)
+        ids = sent.value[1][table["segment"][0].as_py() * SEGMENT:]
+        return pa.table({"id": ids[found], "n": total[found]})
+
+    return add
 
 
 def _scored(counted: DataFrame) -> DataFrame:
