@@ -5,7 +5,6 @@ from vitrine.sources.tables import (
     COLOR_COLUMNS,
     MEDIA_COLUMNS,
     METADATA_COLUMNS,
-    read_jdbc_table,
     read_table,
     register_views,
     table_path,
@@ -16,7 +15,6 @@ __all__ = [
     "COLOR_COLUMNS",
     "MEDIA_COLUMNS",
     "METADATA_COLUMNS",
-    "read_jdbc_table",
     "read_table",
     "register_views",
     "table_path",

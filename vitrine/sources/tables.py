@@ -82,27 +82,6 @@ def read_table_or_empty(spark: SparkSession, store: str, name: str) -> DataFrame
         return spark.createDataFrame([], TABLE_SCHEMAS[name])
 
 
-def read_jdbc_table(spark: SparkSession, url: str, table: str,
-                    partition_column: str | None = None,
-                    lower_bound: int | None = None, upper_bound: int | None = None,
-                    num_partitions: int | None = None,
-                    properties: dict[str, str] | None = None) -> DataFrame:
-    """Read a stored table over JDBC, split into ranges of a numeric column.
-
-    With ``partition_column`` and bounds, Spark issues ``num_partitions``
-    range queries in parallel instead of one full-table cursor.
-    """
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    if partition_column is not None:
-        reader = (reader.option("partitionColumn", partition_column)
-                  .option("lowerBound", str(lower_bound))
-                  .option("upperBound", str(upper_bound))
-                  .option("numPartitions", str(num_partitions or 8)))
-    return reader.load()
-
-
 def register_views(spark: SparkSession, store: str,
                    names: tuple[str, ...] = ARTIFACT_TABLES) -> list[str]:
     """Register each stored table as a temporary view under its own name."""
