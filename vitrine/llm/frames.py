@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 from vitrine.llm.texts import Texts, from_arrow, slices
 from vitrine.session import scratch_path
 
+#: Whether Spark removes the shuffle files of a query when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: Takes texts and returns one array or list of values per result column.
 TextFunction = Callable[..., Sequence]
 
@@ -61,11 +64,18 @@ def to_arrow(kind: T.DataType) -> pa.DataType:
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once below the shared checkpoint folder and read again.
 
-    Later steps start from the files, which survive the loss of any executor.
+    Later steps start from the files, which survive the loss of any executor.  Shuffle
+    files that led to the table are of no more use then, and Spark removes them at once.
     """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def crc32_remainder(id_col: str, modulus: int):
