@@ -27,10 +27,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.candidates import (
+    BITMAP,
     ENTRY,
     FILTER_BITS,
     FLUSH_ENTRIES,
     bit_filter,
+    bitmaps,
     buckets_for,
     link_components,
     packed,
@@ -119,7 +121,8 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id",
         entries.select(F.pmod("set", F.lit(1 << FILTER_BITS)).alias("p"))))
     bodies = written(
         source.select("text").mapInArrow(lambda batches: _bodies(batches, wanted.value),
-                                         "set long, body binary")
+                                         "set long, body binary, most int, "
+                                         + ", ".join(f"{b} long" for b in BITMAP))
         .join(entries.select("set").distinct(), "set", "left_semi").dropDuplicates(["set"]),
         "line-bodies")
     same = link_components(entries, bodies, PERCENT, _shingles_of)
@@ -175,7 +178,7 @@ def _bands(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
 
 
 def _bodies(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The characters of the lines that pass the filter."""
+    """The lines that pass the filter: characters, number of shingles and their bitmap."""
     for batch in batches:
         for _, _, part in slices(from_arrow(batch.column(0))):
             line = Lines(part)
@@ -185,8 +188,14 @@ def _bodies(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[p
                     & (line.end[at] - line.start[at] >= SHINGLE)]
             bodies = [line.chars[a:b].tobytes().decode("utf-32-le").encode()
                       for a, b in zip(line.start[at].tolist(), line.end[at].tolist(), strict=True)]
+            n = line.end[at] - line.start[at] - SHINGLE + 1
+            hashes = mix(shingle_hashes(line.chars, 0x9E3779B97F4A7C15, np.uint64))
+            maps = bitmaps(np.repeat(np.arange(len(at)), n),
+                           hashes[ranges(line.start[at], line.start[at] + n)], len(at))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(line.name[at]), pa.array(bodies, pa.binary())], ["set", "body"])
+                [pa.array(line.name[at]), pa.array(bodies, pa.binary()),
+                 pa.array(n.astype(np.int32)), *map(pa.array, maps)],
+                ["set", "body", "most", *BITMAP])
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
