@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 from vitrine.operators.pages import FETCH_KEYS, RESPONSE_KEYS
 
 
+def complete_fetches(envelopes: DataFrame, usable_pages: DataFrame) -> DataFrame:
+    """run_id, class_idx, classification_name and last landing time of every complete fetch."""
+    stated = envelopes.select(*RESPONSE_KEYS, F.col("total_pages").alias("stated"))
+    return (usable_pages.join(stated, RESPONSE_KEYS)
+            .groupBy(*FETCH_KEYS, "classification_name")
+            .agg(F.max(F.struct("page", "stated")).alias("last"),
+                 F.max("fetched_at").alias("fetched_at"))
+            .where("last.page >= last.stated").drop("last"))
+
+
 def newest_complete_fetches(envelopes: DataFrame, usable_pages: DataFrame) -> DataFrame:
     """Per classification_name the run_id and class_idx of its newest complete fetch."""
-    stated = envelopes.select(*RESPONSE_KEYS, F.col("total_pages").alias("stated"))
-    fetches = (usable_pages.join(stated, RESPONSE_KEYS)
-               .groupBy(*FETCH_KEYS, "classification_name")
-               .agg(F.max(F.struct("page", "stated")).alias("last"),
-                    F.max("fetched_at").alias("fetched_at"))
-               .where("last.page >= last.stated"))
-    return (fetches.groupBy("classification_name")
+    return (complete_fetches(envelopes, usable_pages).groupBy("classification_name")
             .agg(F.max(F.struct("fetched_at", *FETCH_KEYS)).alias("newest"))
             .select("classification_name", *[f"newest.{k}" for k in FETCH_KEYS]))
 

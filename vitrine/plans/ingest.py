@@ -201,6 +201,15 @@ def upsert_stored_objects(spark: SparkSession, object_pages: DataFrame, target)
                                          "rows_inserted bigint, rows_after bigint")
 
 
+def current_listing(object_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The newest complete fetch of each classification, and the ids that these list."""
+    verdicts = materialize(P.parse_page_envelopes(object_pages))
+    usable = P.select_usable_pages(verdicts)
+    fetches = materialize(newest_complete_fetches(verdicts, usable))
+    pages = usable.join(fetches.select("run_id", "class_idx"), ["run_id", "class_idx"], "left_semi")
+    return fetches, R.usable_records(object_pages, pages, drop_copies=False).select("id")
+
+
 def remove_withdrawn_objects(spark: SparkSession, object_pages: DataFrame, target) -> DataFrame:
     """Remove the stored objects that the source no longer lists.
 
@@ -210,11 +219,7 @@ def remove_withdrawn_objects(spark: SparkSession, object_pages: DataFrame, targe
     removes nothing.
     """
     store = as_store(target)
-    verdicts = materialize(P.parse_page_envelopes(object_pages))
-    usable = P.select_usable_pages(verdicts)
-    fetches = materialize(newest_complete_fetches(verdicts, usable))
-    pages = usable.join(fetches.select("run_id", "class_idx"), ["run_id", "class_idx"], "left_semi")
-    listed = R.usable_records(object_pages, pages, drop_copies=False).select("id")
+    fetches, listed = current_listing(object_pages)
     gone = withdrawn_ids(store.read(spark, "artifact_metadata"), fetches, listed)
     removed = materialize(stored_rows(spark, store, gone))
     replace_objects(spark, store, removed.select("id"))
@@ -222,6 +227,55 @@ def remove_withdrawn_objects(spark: SparkSession, object_pages: DataFrame, targe
         ("metadata", "metadata"), ("media", "media"), ("colors", "color"))])
 
 
+def _row_counts(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per id its rows in ``old`` and ``new``, and whether these differ as multisets."""
+    rest = [c for c in new.columns if c != ID_COLUMN[name]]
+    sides = [rows.select(F.col(ID_COLUMN[name]).alias("id"), F.struct(*rest).alias("row"),
+                         F.lit(was).alias("was"), F.lit(1 - was).alias("now"))
+             for rows, was in ((old, 1), (new, 0))]
+    return (sides[0].union(sides[1]).groupBy("id", "row")
+            .agg(F.sum("was").alias("was"), F.sum("now").alias("now")).groupBy("id")
+            .agg(F.sum("was").alias("was"), F.sum("now").alias("now"),
+                 F.bool_or(F.col("was") != F.col("now")).alias("differs"))
+            .withColumn("name", F.lit(name)))
+
+
+def sync_stored_tables(spark: SparkSession, object_pages: DataFrame, target) -> DataFrame:
+    """Merge the newest fetched versions and remove withdrawn objects, as one change.
+
+    The tables end as after an upsert and a removal of withdrawn objects.  Only objects
+    whose rows differ afterwards are written: in a split store nothing but the parts that
+    hold them, and all three tables switch together.  Returns each such object with its
+    ``change`` and the rows it has then; a second run finds none.
+    """
+    store = as_store(target)
+    batch = materialize(latest_version_records(object_pages))
+    stored = {name: store.read(spark, name) for name in ARTIFACT_TABLES}
+    staged = {name: rows.select(*stored[name].columns) for name, rows in stage_batch(batch).items()}
+    merged = (stored["artifact_metadata"].join(batch.select("id"), "id", "left_anti")
+              .unionByName(staged["artifact_metadata"]))
+    gone = materialize(withdrawn_ids(merged, *current_listing(object_pages)))
+    touched = materialize(batch.select("id").union(gone).distinct())
+
+    def of(name: str, rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+        return rows.join(ids.select(F.col("id").alias("_id")), F.col(ID_COLUMN[name]) == F.col("_id"), how)
+
+    new = {name: of(name, rows, gone, "left_anti") for name, rows in staged.items()}
+    counts = [_row_counts(name, of(name, stored[name], touched, "left_semi"), new[name])
+              for name in ARTIFACT_TABLES]
+    rows_now = [F.sum(F.when(F.col("name") == f"artifact_{table}", F.col("now")).otherwise(0))
+                .alias(f"{column}_rows")
+                for table, column in (("metadata", "metadata"), ("media", "media"), ("colors", "color"))]
+    change = F.when(F.sum("was") == 0, "added").when(F.sum("now") == 0, "removed").otherwise("changed")
+    changes = materialize(counts[0].union(counts[1]).union(counts[2]).groupBy("id")
+                          .agg(F.bool_or("differs").alias("differs"), change.alias("change"), *rows_now)
+                          .where("differs").drop("differs"))
+    if not changes.isEmpty():
+        replace_objects(spark, store, changes.select("id"),
+                        {name: of(name, rows, changes, "left_semi") for name, rows in new.items()})
+    return changes
+
+
 def _loads(stored: DataFrame, key: str) -> DataFrame:
     """Per id: how often it is stored, and whether all its rows are equal."""
     rest = F.struct(*[c for c in stored.columns if c != key])

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from vitrine.operators import analytics as A
 from vitrine.operators import approx as X
 from vitrine.operators import catalog as C
+from vitrine.operators import dating as D
+from vitrine.operators import fetch_changes as FC
 from vitrine.operators import history as H
 from vitrine.operators import insights as I
 from vitrine.operators import integrity as Q
@@ -22,6 +24,7 @@ from vitrine.operators import palettes as PA
 from vitrine.operators import records as R
 from vitrine.operators import spelling as SP
 from vitrine.operators import versions as V
+from vitrine.operators import withdrawals as W
 from vitrine.plans import ingest as IN
 from vitrine.sources.tables import read_table
 
@@ -405,3 +408,24 @@ def late_responses_by_fetch(spark, store):
 def value_spelling_variants(spark, store):
     """Stored values that differ only in case, accents or white space."""
     return SP.spelling_variants(_meta(spark, store))
+
+
+def creation_timeline(spark, store):
+    """Runs of years in which the same number of objects may have been made."""
+    return D.creation_timeline(_media(spark, store))
+
+
+def century_date_conflicts(spark, store):
+    """Objects whose century contradicts their creation dates."""
+    return D.century_date_conflicts(_meta(spark, store), _media(spark, store))
+
+
+def changes_between_fetches(spark, store):
+    """Objects added, removed and revised from one complete fetch to the next."""
+    pages = _pages(spark, store)
+    verdicts = IN.materialize(P.parse_page_envelopes(pages))
+    usable = P.select_usable_pages(verdicts)
+    fetches = IN.materialize(W.complete_fetches(verdicts, usable))
+    read = usable.join(fetches.select(*P.FETCH_KEYS), P.FETCH_KEYS, "left_semi")
+    kept = IN.materialize(R.keep_first_per_fetch(R.usable_records(pages, read, drop_copies=False)))
+    return FC.changes_between_fetches(fetches, kept)
