@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from vitrine.llm.line_dedup import SHINGLE, deduplicate_lines
+from vitrine.llm import similar_lines
+from vitrine.llm.line_dedup import deduplicate_lines
+from vitrine.llm.similar_lines import SHINGLE, line_links
 
 
 def shingles(line):
@@ -44,3 +46,28 @@ def test_the_same_lines_go_as_when_all_pairs_are_compared(documents):
     out = deduplicate_lines(documents(list(enumerate(lines)))).collect()
     found = {r.doc_id for r in out if r.removed_lines}
     assert found == removed_by_all_pairs(lines)
+
+
+def test_lines_that_share_a_key_give_no_more_links_than_lines(spark):
+    """Invented lines of one template: every two are alike, but few links connect them."""
+    rng = random.Random(8)
+    template = "".join(rng.choice("abcdefgh") for _ in range(150))
+    lines = [f"{template[:i]}X{template[i + 1:]}" for i in range(100)]
+    other = ["".join(rng.choice("klmnop") for _ in range(150)) for _ in range(100)]
+    entries = spark.createDataFrame([(k, i) for k in (1, 2) for i in range(200)], "key long, set long")
+    bodies = spark.createDataFrame([(i, x.encode()) for i, x in enumerate(lines + other)],
+                                   "set long, body binary")
+    links = [(r.a, r.b) for r in line_links(entries, bodies, 80).collect()]
+    assert len(links) == 99 and {x for link in links for x in link} == set(range(100))
+
+
+def test_a_very_common_key_is_dealt_in_blocks(spark, monkeypatch):
+    """Invented lines; the two of a pair are in different blocks as often as not."""
+    monkeypatch.setattr(similar_lines, "BLOCK", 7)
+    rng = random.Random(9)
+    lines = ["".join(rng.choice("abcdefgh") for _ in range(60)) for _ in range(40)]
+    entries = spark.createDataFrame([(1, i) for i in range(80)], "key long, set long")
+    bodies = spark.createDataFrame([(i, f"{lines[i % 40]}{i // 40}".encode()) for i in range(80)],
+                                   "set long, body binary")
+    links = {(r.a, r.b) for r in line_links(entries, bodies, 80).collect()}
+    assert links == {(i, i + 40) for i in range(40)}

@@ -13,7 +13,7 @@ yet; these are all compared, so no link between two components is lost.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +33,6 @@ FLUSH_ENTRIES = 2_000_000
 #: Hash values that cut both sets into parts for the suffix filter.
 _CUTS = np.arange(1, 16, dtype=np.uint64) << np.uint64(60)
 
-#: Columns of a set's bitmap: each element sets one of 64 bits in one of them.
-BITMAP = tuple(f"bits{i}" for i in range(8))
-
 #: An entry: key, set, size of the set, elements of the set before this key's, and
 #: whether another set is already known to have the key.
 ENTRY = np.dtype([("key", "i8"), ("set", "i8"), ("size", "i4"), ("pos", "i4"), ("sure", "?")])
@@ -55,16 +52,15 @@ def _as_hashes(body: pa.Scalar) -> np.ndarray:
     return np.frombuffer(body.as_buffer(), np.uint64)
 
 
-def link_components(entries: DataFrame, bodies: DataFrame, percent: int,
-                    read: Callable[[pa.Scalar], np.ndarray] = _as_hashes) -> DataFrame:
+def link_components(entries: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
     """``node``, ``component`` of all sets that link with another one.
 
-    ``bodies`` has a ``body`` per set, from which ``read`` makes its sorted hashes.
+    ``bodies`` has a ``body`` per set, its sorted hashes.
     """
     led = written(leader_pairs(entries, percent), "leader-pairs")
-    links = written(verified(led, bodies, percent, read), "links")
+    links = written(verified(led, bodies, percent), "links")
     rest = unconnected_pairs(entries, connected_components(links), percent)
-    more = verified(rest.join(led, ["a", "b"], "left_anti"), bodies, percent, read)
+    more = verified(rest.join(led, ["a", "b"], "left_anti"), bodies, percent)
     return connected_components(links.union(more))
 
 
@@ -178,21 +174,14 @@ def bit_filter(places: DataFrame) -> np.ndarray:
     return out
 
 
-def verified(pairs: DataFrame, bodies: DataFrame, percent: int,
-             read: Callable[[pa.Scalar], np.ndarray] = _as_hashes) -> DataFrame:
+def verified(pairs: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough, by their exact overlap.
 
-    ``bodies`` has a ``body`` per set, from which ``read`` makes its sorted hashes.  Where
-    it also has bitmaps, these rule out most pairs, and only the others' bodies are read.
+    ``bodies`` has a ``body`` per set, its sorted hashes.
     """
-    if BITMAP[0] in bodies.columns:
-        pairs = written(likely_pairs(pairs, bodies, percent), "likely-pairs")
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-        bodies = bodies.select("set", "body").join(needed, "set", "left_semi")
-
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = [similar(read(x), read(y), percent)
+            linked = [similar(_as_hashes(x), _as_hashes(y), percent)
                       for x, y in zip(batch.column(2), batch.column(3), strict=True)]
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
@@ -202,29 +191,6 @@ def verified(pairs: DataFrame, bodies: DataFrame, percent: int,
             .mapInArrow(check, "a long, b long"))
 
 
-def bitmaps(row: np.ndarray, hashes: np.ndarray, count: int) -> list[np.ndarray]:
-    """The ``BITMAP`` columns of ``count`` sets, from the hashes of their elements."""
-    bit = row * (64 * len(BITMAP)) + (hashes >> np.uint64(55)).astype(np.int64)
-    out = np.zeros(count * 8 * len(BITMAP), np.uint8)
-    np.bitwise_or.at(out, bit >> 3, np.left_shift(1, bit & 7).astype(np.uint8))
-    return list(np.ascontiguousarray(out.view(np.int64).reshape(count, len(BITMAP)).T))
-
-
-def likely_pairs(pairs: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
-    """The pairs that their bitmaps do not rule out.
-
-    Every bit that only one set has stands for an element that the other lacks.  ``most``
-    is at least the size of a set, so what is left of it bounds the overlap.
-    """
-    maps = bodies.select("set", "most", *BITMAP)
-    only_x = " + ".join(f"bit_count(x.{b} & ~y.{b})" for b in BITMAP)
-    only_y = " + ".join(f"bit_count(y.{b} & ~x.{b})" for b in BITMAP)
-    return (pairs.join(maps.alias("x"), F.expr("a = x.set")).join(maps.alias("y"), F.expr("b = y.set"))
-            .where(f"{percent} * ({only_x} + {only_y}) <= "
-                   f"{100 - percent} * least(x.most - ({only_x}), y.most - ({only_y}))")
-            .select("a", "b"))
-
-
 def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     """Whether 100 * intersection >= percent * union, for sorted arrays of distinct hashes."""
     needed = percent * (len(x) + len(y))

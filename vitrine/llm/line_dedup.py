@@ -2,9 +2,8 @@
 
 Lines are compared as sets of five-character shingles.  MinHash signatures, cut
 into bands, bring similar lines under common keys.  Lines under one key are compared
-by exact Jaccard similarity, first with one leader and then, where they are not
-connected yet, with each other; distributed union-find joins linked lines.  Of each
-component the first line, by document id and position, stays.
+with each other by exact Jaccard similarity; distributed union-find joins linked lines.
+Of each component the first line, by document id and position, stays.
 
 Lines that differ in A-Z case alone are one line from the start, as are lines of
 fewer characters than a shingle only when they are equal.  With 11 bands of 4 rows a
@@ -19,7 +18,6 @@ both id and text count as one document and keep the same lines.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.candidates import (
-    BITMAP,
     ENTRY,
     FILTER_BITS,
     FLUSH_ENTRIES,
     bit_filter,
-    bitmaps,
     buckets_for,
-    link_components,
     packed,
     shared_entries,
 )
+from vitrine.llm.components import connected_components
 from vitrine.llm.frames import written
+from vitrine.llm.similar_lines import SHINGLE, line_links, shingle_hashes
 from vitrine.llm.texts import (
     Texts,
     between,
@@ -52,7 +49,10 @@ from vitrine.llm.texts import (
     slices,
 )
 
-SHINGLE, BANDS, ROWS, PERCENT = 5, 11, 4, 80
+BANDS, ROWS, PERCENT = 11, 4, 80
+
+#: Shingles whose least hashes are found side by side.
+WINDOW = 16
 
 _FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
 
@@ -75,37 +75,6 @@ class Lines:
             np.uint32)
 
 
-def shingle_hashes(chars: np.ndarray, factor: int, kind: type) -> np.ndarray:
-    """A hash of the ``SHINGLE`` characters from every character on."""
-    value = np.zeros(max(0, len(chars) - SHINGLE + 1), kind)
-    for k in range(SHINGLE):
-        value = value * kind(factor) + chars[k:k + len(value)]
-    return value
-
-
-def distinct_shingles(chars: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """How many different shingles begin at the ``count`` characters from each start on.
-
-    Sets whose sizes differ too much cannot be similar, so such lines are never compared.
-    """
-    hashes = mix(shingle_hashes(chars, 0x9E3779B97F4A7C15, np.uint64))[ranges(start, start + count)]
-    row = np.repeat(np.arange(len(start), dtype=np.uint64), count)
-    both = np.sort((row << np.uint64(44)) | (hashes >> np.uint64(20)))
-    new = np.append(True, both[1:] != both[:-1])
-    return np.bincount((both[new] >> np.uint64(44)).astype(np.int64), minlength=len(start))
-
-
-@lru_cache(4096)
-def line_shingles(line: bytes) -> np.ndarray:
-    """The sorted distinct shingles of a line."""
-    chars = np.frombuffer(line.decode().encode("utf-32-le"), np.uint32)
-    return np.unique(mix(shingle_hashes(chars, 0x9E3779B97F4A7C15, np.uint64)))
-
-
-def _shingles_of(body: pa.Scalar) -> np.ndarray:
-    return line_shingles(body.as_py())
-
-
 def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """All columns of ``docs``, the text without repeated lines, and ``removed_lines``."""
@@ -121,11 +90,10 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id",
         entries.select(F.pmod("set", F.lit(1 << FILTER_BITS)).alias("p"))))
     bodies = written(
         source.select("text").mapInArrow(lambda batches: _bodies(batches, wanted.value),
-                                         "set long, body binary, most int, "
-                                         + ", ".join(f"{b} long" for b in BITMAP))
+                                         "set long, body binary")
         .join(entries.select("set").distinct(), "set", "left_semi").dropDuplicates(["set"]),
         "line-bodies")
-    same = link_components(entries, bodies, PERCENT, _shingles_of)
+    same = connected_components(line_links(entries, bodies, PERCENT))
 
     places = written(source.mapInArrow(_places, f"{_kind(source, 'id')}, doc long, line long, "
                                                 "number int"), "line-places")
@@ -143,6 +111,19 @@ def _kind(df: DataFrame, name: str) -> str:
     return f"{name} {df.schema[name].dataType.simpleString()}"
 
 
+def in_windows(hashes: np.ndarray, start: np.ndarray,
+               count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` values from each start on, in columns of ``WINDOW``, and each first column.
+
+    Values may repeat, which changes no minimum; minima of whole rows are quick to find.
+    """
+    columns = -(-count // WINDOW)
+    first = np.cumsum(columns) - columns
+    begin = np.repeat(start, columns) + WINDOW * ranges(np.zeros_like(columns), columns)
+    last = np.repeat(start + count - 1, columns)
+    return hashes[np.minimum(begin + np.arange(WINDOW)[:, None], last)], first
+
+
 def _bands(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """The distinct lines of a task under the keys of their signature bands."""
     held, size, known = [], 0, np.zeros(0, np.int64)
@@ -156,18 +137,16 @@ def _bands(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
             known = np.union1d(known, line.name[at])
             at.sort()
             n = line.end[at] - line.start[at] - SHINGLE + 1
-            cuts = np.column_stack([line.start[at], line.start[at] + n]).reshape(-1)
-            hashes = np.append(shingle_hashes(line.chars, 0x9E3779B1, np.uint32), np.uint32(0))
+            hashes = shingle_hashes(line.chars, 0x9E3779B1, np.uint32)
             hashes = (hashes ^ (hashes >> np.uint32(15))) * np.uint32(0x85EBCA6B)
             hashes ^= hashes >> np.uint32(13)
-            sizes = distinct_shingles(line.chars, line.start[at], n)
+            hashes, first = in_windows(hashes, line.start[at], n)
             for band in range(BANDS):
                 key = np.full(len(at), band, np.uint64)
                 for factor in _FACTORS[band * ROWS:(band + 1) * ROWS]:
-                    key = mix(key + np.minimum.reduceat(hashes * factor, cuts)[::2])
+                    key = mix(key + np.minimum.reduceat((hashes * factor).min(axis=0), first))
                 entries = np.zeros(len(at), ENTRY)
                 entries["key"], entries["set"] = key.view(np.int64), line.name[at]
-                entries["size"] = sizes
                 held.append(entries)
                 size += len(at)
         if size >= FLUSH_ENTRIES:
@@ -178,7 +157,7 @@ def _bands(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
 
 
 def _bodies(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The lines that pass the filter: characters, number of shingles and their bitmap."""
+    """The lines that pass the filter, in lower case."""
     for batch in batches:
         for _, _, part in slices(from_arrow(batch.column(0))):
             line = Lines(part)
@@ -188,14 +167,8 @@ def _bodies(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[p
                     & (line.end[at] - line.start[at] >= SHINGLE)]
             bodies = [line.chars[a:b].tobytes().decode("utf-32-le").encode()
                       for a, b in zip(line.start[at].tolist(), line.end[at].tolist(), strict=True)]
-            n = line.end[at] - line.start[at] - SHINGLE + 1
-            hashes = mix(shingle_hashes(line.chars, 0x9E3779B97F4A7C15, np.uint64))
-            maps = bitmaps(np.repeat(np.arange(len(at)), n),
-                           hashes[ranges(line.start[at], line.start[at] + n)], len(at))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(line.name[at]), pa.array(bodies, pa.binary()),
-                 pa.array(n.astype(np.int32)), *map(pa.array, maps)],
-                ["set", "body", "most", *BITMAP])
+                [pa.array(line.name[at]), pa.array(bodies, pa.binary())], ["set", "body"])
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
