@@ -175,7 +175,7 @@ def _products(emitted: np.ndarray, start: np.ndarray, size: np.ndarray,
         n = int(np.searchsorted(-length, -step, "left"))
         now = (out[:n].reshape(-1, STATES) @ moves).reshape(n, STATES, STATES)
         now *= emitted[first[:n] + step][:, None, :]
-        if step % 8 == 7 or step == length[0] - 1:
+        if step % 4 == 3 or step == length[0] - 1:
             top = now.max(axis=(1, 2))
             scale[:n] += np.log(top)
             now /= top[:, None, None]
@@ -187,11 +187,15 @@ def _products(emitted: np.ndarray, start: np.ndarray, size: np.ndarray,
 
 def _forward(emitted: np.ndarray, lengths: np.ndarray, model: Model) -> tuple:
     """Log likelihood of every text, and the state weights before each segment."""
+    # Relative to the likeliest state, so that rare words in a row do not vanish.
+    most = emitted.max(axis=1)
+    emitted = emitted / most[:, None]
     start, size, per_text = _segments(lengths)
     product, scale = _products(emitted, start, size, model.moves)
     first = np.cumsum(per_text) - per_text
     before = np.zeros((len(start), STATES), emitted.dtype)
-    state, logs = np.zeros((len(lengths), STATES), emitted.dtype), np.zeros(len(lengths))
+    state = np.zeros((len(lengths), STATES), emitted.dtype)
+    logs = np.add.reduceat(np.log(most, dtype=np.float64), np.cumsum(lengths) - lengths)
     state[:, START] = 1
     for some, at in _ranks(first, per_text):
         before[at] = state[some]
