@@ -19,6 +19,7 @@ from vitrine.plans.ingest import ingest_all_classifications
 from vitrine.sources.store import ParquetStore
 from vitrine.sources.tables import ARTIFACT_TABLES, OBJECT_PAGES_SCHEMA, read_table
 from vitrine.streaming import ingest
+from vitrine.streaming.common import write_batch
 from vitrine.streaming.ingest import IngestJob, run_stream_ingest
 from vitrine.streaming.latest_versions import LatestVersionsJob, run_latest_versions
 from vitrine.streaming.status_by_hour import STATUS_BY_HOUR_SQL, run_status_by_hour
@@ -126,3 +127,10 @@ def test_earlier_bad_response_that_lands_last_takes_its_page_back(spark, late, l
                       ("artifact_colors", "objectid")):
         assert [r[key] for r in load.read(spark, name).collect()] == left
     assert [(r.id, r.versions) for r in versions.result(spark).collect()] == [(i, 1) for i in left]
+
+
+def test_a_batch_adds_one_file_to_each_run(spark, tmp_store):
+    rows = spark.range(400).selectExpr("id % 10 AS run_id", "id AS page").repartition(8)
+    write_batch(rows, f"{tmp_store}/log", 0, ("run_id",))
+    written = spark.read.parquet(f"{tmp_store}/log")
+    assert written.count() == 400 and len(written.inputFiles()) == 10
