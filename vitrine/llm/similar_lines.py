@@ -178,8 +178,8 @@ def line_links(entries: DataFrame, bodies: DataFrame, percent: int) -> DataFrame
                        "set"))
     dealt = written(single.union(crowded), "line-groups")
     rows = dealt.count()
-    # A round moves each line about twice, so the space it takes does not follow the keys.
-    rounds = max(1, round(rows / (2 * max(1, bodies.count()))))
+    # A round moves half as many texts as there are lines, so its space does not follow the keys.
+    rounds = max(1, min(round(2 * rows / max(1, bodies.count())), rows // GROUP_ROWS))
     parts = max(buckets_for(entries), rows // rounds // GROUP_ROWS)
     links = None
     for i in range(rounds):
