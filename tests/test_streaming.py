@@ -134,3 +134,14 @@ def test_a_batch_adds_one_file_to_each_run(spark, tmp_store):
     write_batch(rows, f"{tmp_store}/log", 0, ("run_id",))
     written = spark.read.parquet(f"{tmp_store}/log")
     assert written.count() == 400 and len(written.inputFiles()) == 10
+
+
+def test_folders_of_a_table_do_not_grow_with_its_fetches(spark, tmp_store):
+    rows = spark.range(60).selectExpr("id", "id % 30 AS run_id", "1 AS class_idx").repartition(1)
+    job = LatestVersionsJob(tmp_store)
+    pages = rows.selectExpr("run_id", "class_idx", "'Coins' AS classification_name", "1 AS page",
+                            "200 AS status", "timestamp_seconds(id) AS fetched_at",
+                            """concat('{"records": [{"id": ', id + 1, '}]}') AS body""")
+    job(pages, 0)
+    assert job.result(spark).count() == 30
+    assert len({os.path.dirname(f) for f in glob.glob(f"{tmp_store}/**/*.parquet", recursive=True)}) == 4
