@@ -116,7 +116,9 @@ def records_of_usable_pages(records: DataFrame, usable_pages: DataFrame,
     consumers that keep one row per id anyway (keep-first) may pass False and
     skip that aggregation.
     """
-    joined = records.join(usable_pages.select(*RESPONSE_KEYS), RESPONSE_KEYS)
+    # In a semi join only the pages can be broadcast.  Records look small to the planner,
+    # as their bodies are compressed, but would then all meet in the few tasks of the pages.
+    joined = records.join(usable_pages.select(*RESPONSE_KEYS), RESPONSE_KEYS, "left_semi")
     if not drop_copies:
         return joined
     # The dedup key includes the join key, so a sort-merge join's partitioning
