@@ -5,6 +5,7 @@ from __future__ import annotations
 from tests.conftest import data_dir
 from vitrine.operators.pages import RESPONSE_KEYS
 from vitrine.operators.records import good_response_records, records_of_usable_pages
+from vitrine.plans.ingest import latest_version_records
 from vitrine.sources.tables import read_table
 
 
@@ -15,3 +16,8 @@ def test_records_are_never_broadcast(spark):
                                           "timestamp_seconds(id) AS fetched_at")
     joined = records_of_usable_pages(records, pages.select(*RESPONSE_KEYS))
     assert "BroadcastHashJoin" not in joined._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_newest_records_parse_the_bodies_once(spark):
+    newest = latest_version_records(read_table(spark, data_dir("odd"), "object_pages"))
+    assert newest._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet") == 1
