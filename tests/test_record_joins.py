@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from tests.conftest import data_dir
 from vitrine.operators.pages import RESPONSE_KEYS
-from vitrine.operators.records import good_response_records, records_of_usable_pages
+from vitrine.operators.records import (
+    good_response_records,
+    records_of_usable_pages,
+    usable_records,
+)
 from vitrine.plans.ingest import latest_version_records
 from vitrine.sources.tables import read_table
 
@@ -18,6 +22,13 @@ def test_records_are_never_broadcast(spark):
     assert "BroadcastHashJoin" not in joined._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_records_are_not_merged_into_few_tasks(spark):
+    """However small their shuffled bytes, the records stay in the session's number of parts."""
+    pages = read_table(spark, data_dir("odd"), "object_pages")
+    assert usable_records(pages).rdd.getNumPartitions() == int(
+        spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_newest_records_parse_the_bodies_once(spark):
     newest = latest_version_records(read_table(spark, data_dir("odd"), "object_pages"))
     assert newest._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet") == 1

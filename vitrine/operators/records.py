@@ -7,10 +7,10 @@ Scale notes.  Bodies are parsed and exploded map-side, where each task sees
 whole responses; only the typed record rows cross the network.  They are
 joined to the usable-page keys (per-page rows, adaptive execution broadcasts
 them when small and splits skewed keys otherwise) and copies of a response are
-dropped on a key that contains the join key, so the dedup reuses the join's
-partitioning.  Keep-first uses ``row_number() == 1`` which Spark plans as a
-partial group limit before the shuffle, so a heavily repeated id is cut down
-map-side before it can overload one task.
+dropped in as many parts as the session shuffles in, so no task holds many
+records.  Keep-first uses ``row_number() == 1`` which Spark plans as a partial
+group limit before the shuffle, so a heavily repeated id is cut down map-side
+before it can overload one task.
 """
 
 from __future__ import annotations
@@ -121,8 +121,10 @@ def records_of_usable_pages(records: DataFrame, usable_pages: DataFrame,
     joined = records.join(usable_pages.select(*RESPONSE_KEYS), RESPONSE_KEYS, "left_semi")
     if not drop_copies:
         return joined
-    # The dedup key includes the join key, so a sort-merge join's partitioning
-    # is reused and no further exchange is needed.
+    # Records shrink so much in a shuffle that adaptive execution would merge millions of
+    # them into one task, which has to hold them all; a set number of parts is never merged.
+    parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = joined.repartition(parts, *RESPONSE_KEYS, "pos")
     return joined.dropDuplicates(RESPONSE_KEYS + ["pos"])
 
 
