@@ -6,7 +6,7 @@ import random
 
 from vitrine.llm import similar_lines
 from vitrine.llm.line_dedup import deduplicate_lines
-from vitrine.llm.similar_lines import SHINGLE, line_links
+from vitrine.llm.similar_lines import SHINGLE, likely_entries, line_links
 
 
 def shingles(line):
@@ -71,3 +71,20 @@ def test_a_very_common_key_is_dealt_in_blocks(spark, monkeypatch):
                                    "set long, body binary")
     links = {(r.a, r.b) for r in line_links(entries, bodies, 80).collect()}
     assert links == {(i, i + 40) for i in range(40)}
+
+
+def test_only_lines_with_a_likely_partner_go_on(spark):
+    """Invented sketches: two pairs that differ in four least hashes, among unlike lines.
+
+    Both keys bring the first pair together, which makes one group and not two.
+    """
+    rng = random.Random(11)
+    sketches = [rng.getrandbits(63) for _ in range(12)]
+    sketches += [x ^ 0b01010101 for x in sketches[:2]]
+    keys = [(1, i) for i in range(14)] + [(2, 0), (2, 12), (2, 7)]
+    entries = spark.createDataFrame([(k, i, sketches[i]) for k, i in keys],
+                                    "key long, set long, sketch long")
+    groups = {}
+    for r in likely_entries(entries).collect():
+        groups.setdefault(r.key, []).append(r.set)
+    assert sorted(sorted(g) for g in groups.values()) == [[0, 12], [1, 13]]

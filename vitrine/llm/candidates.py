@@ -43,9 +43,10 @@ def buckets_for(df: DataFrame) -> int:
     return 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def shared_entries(packs: DataFrame) -> DataFrame:
+def shared_entries(packs: DataFrame, kind: np.dtype = ENTRY) -> DataFrame:
     """The entries (``bucket``, ``entries``) whose key more than one set has."""
-    return packs.groupBy("bucket").applyInArrow(shared, "key long, set long, size int, pos int")
+    columns = [f"{n} {'int' if kind[n].itemsize == 4 else 'long'}" for n in kind.names if n != "sure"]
+    return packs.groupBy("bucket").applyInArrow(lambda table: shared(table, kind), ", ".join(columns))
 
 
 def _as_hashes(body: pa.Scalar) -> np.ndarray:
@@ -87,15 +88,15 @@ def packed(held: list[np.ndarray], buckets: int) -> pa.RecordBatch:
         ["bucket", "entries"])
 
 
-def shared(table: pa.Table) -> pa.Table:
-    """The entries of one bucket whose shingle is in more than one set."""
-    entries = np.concatenate([np.frombuffer(v.as_buffer(), ENTRY) for v in table["entries"]])
+def shared(table: pa.Table, kind: np.dtype = ENTRY) -> pa.Table:
+    """The entries of one bucket whose key more than one set has."""
+    entries = np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in table["entries"]])
     entries = entries[np.lexsort((~entries["sure"], entries["set"], entries["key"]))]
     key, name = entries["key"], entries["set"]
     entries = entries[np.concatenate([[True], (key[1:] != key[:-1]) | (name[1:] != name[:-1])])]
     same = np.concatenate([[False], entries["key"][1:] == entries["key"][:-1], [False]])
     entries = entries[entries["sure"] | same[1:] | same[:-1]]
-    return pa.table({n: np.ascontiguousarray(entries[n]) for n in ("key", "set", "size", "pos")})
+    return pa.table({n: np.ascontiguousarray(entries[n]) for n in kind.names if n != "sure"})
 
 
 def can_link(a: str, b: str, percent: int) -> str:

@@ -1,8 +1,9 @@
 """Fuzzy removal of repeated lines across all documents.
 
 Lines are compared as sets of five-character shingles.  MinHash signatures, cut
-into bands, bring similar lines under common keys.  Lines under one key are compared
-with each other by exact Jaccard similarity; distributed union-find joins linked lines.
+into bands, bring similar lines under common keys.  Lines under one key that resemble each
+other by a sketch are compared by exact Jaccard similarity; distributed union-find joins
+linked lines.
 Of each component the first line, by document id and position, stays.
 
 Lines that differ in A-Z case alone are one line from the start, as are lines of
@@ -18,6 +19,7 @@ both id and text count as one document and keep the same lines.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.candidates import (
-    ENTRY,
     FILTER_BITS,
     FLUSH_ENTRIES,
     bit_filter,
@@ -35,7 +36,13 @@ from vitrine.llm.candidates import (
 )
 from vitrine.llm.components import connected_components
 from vitrine.llm.frames import written
-from vitrine.llm.similar_lines import SHINGLE, line_links, shingle_hashes
+from vitrine.llm.similar_lines import (
+    SHINGLE,
+    SKETCH,
+    likely_entries,
+    line_links,
+    shingle_hashes,
+)
 from vitrine.llm.texts import (
     Texts,
     between,
@@ -51,6 +58,9 @@ from vitrine.llm.texts import (
 
 BANDS, ROWS, PERCENT = 11, 4, 80
 
+#: A line under a key, with its sketch; ``sure`` if another one is known to have the key.
+LINE = np.dtype([("key", "i8"), ("set", "i8"), ("sketch", "i8"), ("sure", "?")])
+
 #: Shingles whose least hashes are found side by side.
 WINDOW = 16
 
@@ -70,8 +80,13 @@ class Lines:
         self.name = hash_spans(texts.data, start, end, lower=True).view(np.int64)
         chars = np.concatenate([[0], np.cumsum(~between(texts.data, 0x80, 0xBF))])
         self.start, self.end = chars[start], chars[end]
-        self.chars = np.frombuffer(
-            lower_case(texts.data).tobytes().decode("utf-8", "replace").encode("utf-32-le"),
+        self.data = texts.data
+
+    @cached_property
+    def chars(self) -> np.ndarray:
+        """The characters of all texts, in lower case."""
+        return np.frombuffer(
+            lower_case(self.data).tobytes().decode("utf-8", "replace").encode("utf-32-le"),
             np.uint32)
 
 
@@ -82,9 +97,13 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id",
     key = F.xxhash64(F.col(id_col).cast("string"), F.col(text_col))
     source = docs.select(F.col(id_col).alias("id"), key.alias("doc"),
                          F.col(text_col).cast("string").alias("text"))
+    places = written(source.mapInArrow(_places, f"{_kind(source, 'id')}, doc long, line long, "
+                                                "number int"), "line-places")
+
     buckets = buckets_for(docs)
     entries = written(shared_entries(source.select("text").mapInArrow(
-        lambda batches: _bands(batches, buckets), "bucket int, entries binary")), "line-bands")
+        lambda batches: _bands(batches, buckets), "bucket int, entries binary"), LINE), "line-bands")
+    entries = written(likely_entries(entries), "likely-lines")
 
     wanted = spark.sparkContext.broadcast(bit_filter(
         entries.select(F.pmod("set", F.lit(1 << FILTER_BITS)).alias("p"))))
@@ -93,17 +112,20 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id",
                                          "set long, body binary")
         .join(entries.select("set").distinct(), "set", "left_semi").dropDuplicates(["set"]),
         "line-bodies")
-    same = connected_components(line_links(entries, bodies, PERCENT))
-
-    places = written(source.mapInArrow(_places, f"{_kind(source, 'id')}, doc long, line long, "
-                                                "number int"), "line-places")
-    rooted = places.join(same, places["line"] == same["node"], "left").withColumn(
+    same = written(connected_components(
+        line_links(entries, bodies, PERCENT, places.count() // 2)), "line-components")
+
+    # Most lines occur once and resemble no other; only the rest are sorted and joined.
+    copied = places.groupBy("line").agg(F.count("*").alias("n")).where("n > 1").select("line")
+    involved = written(copied.union(same.select("node")).distinct(), "line-copies")
+    rooted = places.join(involved, "line", "left_semi").join(
+        same, F.col("line") == same["node"], "left").withColumn(
         "root", F.coalesce("component", "line"))
     first = rooted.groupBy("root").agg(
         F.min(F.struct("id", "doc", "number")).alias("first"), F.count("*").alias("n"))
-    repeats = (rooted.join(first.where("n > 1"), "root")
-               .where("NOT (doc = first.doc AND number = first.number)")
-               .groupBy("doc").agg(F.collect_set("number").alias("__drop")))
+    repeats = written(rooted.join(first.where("n > 1"), "root")
+                      .where("NOT (doc = first.doc AND number = first.number)")
+                      .groupBy("doc").agg(F.collect_set("number").alias("__drop")), "line-repeats")
     return _without(docs.withColumn("__doc", key), repeats, text_col)
 
 
@@ -126,32 +148,37 @@ def in_windows(hashes: np.ndarray, start: np.ndarray,
 
 def _bands(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """The distinct lines of a task under the keys of their signature bands."""
-    held, size, known = [], 0, np.zeros(0, np.int64)
+    held, size, known = [], 0, set()
     for batch in batches:
         for _, _, part in slices(from_arrow(batch.column(0))):
             line = Lines(part)
             name, at = np.unique(line.name, return_index=True)
-            at = at[~np.isin(name, known) & (line.end[at] - line.start[at] >= SHINGLE)]
+            new = np.fromiter((x not in known for x in name.tolist()), bool, len(name))
+            at = at[new & (line.end[at] - line.start[at] >= SHINGLE)]
             if not len(at):
                 continue
-            known = np.union1d(known, line.name[at])
+            known.update(line.name[at].tolist())
             at.sort()
             n = line.end[at] - line.start[at] - SHINGLE + 1
             hashes = shingle_hashes(line.chars, 0x9E3779B1, np.uint32)
             hashes = (hashes ^ (hashes >> np.uint32(15))) * np.uint32(0x85EBCA6B)
             hashes ^= hashes >> np.uint32(13)
             hashes, first = in_windows(hashes, line.start[at], n)
+            entries, sketch = np.zeros((BANDS, len(at)), LINE), np.zeros(len(at), np.uint64)
             for band in range(BANDS):
                 key = np.full(len(at), band, np.uint64)
-                for factor in _FACTORS[band * ROWS:(band + 1) * ROWS]:
-                    key = mix(key + np.minimum.reduceat((hashes * factor).min(axis=0), first))
-                entries = np.zeros(len(at), ENTRY)
-                entries["key"], entries["set"] = key.view(np.int64), line.name[at]
-                held.append(entries)
-                size += len(at)
+                for i in range(band * ROWS, (band + 1) * ROWS):
+                    least = np.minimum.reduceat((hashes * _FACTORS[i]).min(axis=0), first)
+                    key = mix(key + least)
+                    if i < SKETCH:
+                        sketch |= (mix(least) >> np.uint64(62)) << np.uint64(2 * i)
+                entries["key"][band] = key.view(np.int64)
+            entries["set"], entries["sketch"] = line.name[at], sketch.view(np.int64)
+            held.append(entries.reshape(-1))
+            size += entries.size
         if size >= FLUSH_ENTRIES:
             yield packed(held, buckets)
-            held, size, known = [], 0, np.zeros(0, np.int64)
+            held, size, known = [], 0, set()
     if held:
         yield packed(held, buckets)
 

@@ -1,6 +1,9 @@
 """Links between similar lines that share a key.
 
-Lines with one key are brought together with their characters and compared on the spot,
+In a large corpus most lines share some key with lines that are nothing like them.  So
+lines first meet with sketches of eight bytes, and only those with a likely partner go on.
+
+These are brought together with their characters and compared on the spot,
 so no table of pairs is ever written.  Maps of ``MAP_BITS`` bits rule out nearly all
 dissimilar pairs, a few dozen nanoseconds each; the others are compared by their exact
 sets of shingles.  Only links that hold similar lines together are returned.
@@ -35,7 +38,15 @@ CHARS, PAIRS = 1 << 20, 1 << 14
 #: Groups of up to so many lines are compared all at once, larger ones line by line.
 SMALL = 32
 
+#: Least hashes in a sketch, two bits of each, and how many must agree.  Of pairs with a
+#: similarity of 0.8 this misses 4 in a million, and it lets 1 in 1000 unlike ones pass.
+SKETCH, AGREE = 32, 17
+
+#: Sketches compared in one group of keys, and side by side.
+SKETCH_ROWS, SKETCHES = 400_000, 1 << 16
+
 _HASH = np.uint64((1 << 44) - 1)
+_LOW_BITS = np.uint64(0x5555555555555555)
 
 
 def shingle_hashes(chars: np.ndarray, factor: int, kind: type) -> np.ndarray:
@@ -102,7 +113,19 @@ class Shingles:
         return np.add.reduceat((self.all[place] == wanted).astype(np.int64), np.cumsum(size) - size)
 
 
-def group_links(sets: Shingles, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+class Sketches:
+    """Two bits of each of ``SKETCH`` least hashes a line, to tell unlike lines apart."""
+
+    def __init__(self, values: np.ndarray):
+        self.values = values.view(np.uint64)
+
+    def similar(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether lines ``a[i]`` and ``b[i]`` may be similar, for every i."""
+        other = self.values[a] ^ self.values[b]
+        return np.bitwise_count(~(other | (other >> np.uint64(1))) & _LOW_BITS) >= AGREE
+
+
+def group_links(sets: Shingles | Sketches, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect the similar ones among the lines of one large group."""
     part, a, b = np.arange(len(line)), [], []
     for i in range(len(line) - 1):
@@ -128,6 +151,58 @@ def least_connected(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return least
 
 
+def pairs_within(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of places in each of the groups ``low[i]:high[i]``."""
+    row = ranges(low, high)
+    after = np.repeat(high, high - low)
+    return np.repeat(row, after - row - 1), ranges(row + 1, after)
+
+
+def _likely(table: pa.Table) -> pa.Table:
+    """The lines of ``table`` with a likely partner, and as key the least line of their group."""
+    table = table.sort_by([("key", "ascending"), ("set", "ascending")])
+    key, name = table["key"].to_numpy(), table["set"].to_numpy()
+    sketches = Sketches(table["sketch"].to_numpy())
+    low = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    high = np.append(low[1:], len(key))
+    small = high - low <= SMALL
+    found = [group_links(sketches, np.arange(i, j))
+             for i, j in zip(low[~small], high[~small], strict=True)]
+    low, high = low[small], high[small]
+    for part in np.split(np.arange(len(low)), np.flatnonzero(np.diff(low // SKETCHES)) + 1):
+        x, y = pairs_within(low[part], high[part])
+        near = sketches.similar(x, y)
+        found.append((x[near], y[near]))
+    least = least_connected(len(key), *(np.concatenate(c) for c in zip(*found, strict=True)))
+    kept = np.bincount(least, minlength=len(key))[least] > 1
+    return pa.table({"key": name[least[kept]], "set": name[kept]})
+
+
+def likely_entries(entries: DataFrame) -> DataFrame:
+    """``key``, ``set`` of the lines that resemble another one under a key of ``entries``.
+
+    ``entries`` has the lines (``set``) of every ``key``, each with its ``sketch``.  The new
+    key is the least line of a group, so groups that several old keys bring together are one.
+    """
+    common = written(entries.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+                     .where("blocks > 1"), "common-keys")
+    dealt = entries.join(common, "key", "left_anti").union(
+        in_blocks(entries.join(common, "key"), "sketch"))
+    parts = max(buckets_for(entries), entries.count() // SKETCH_ROWS)
+    return (dealt.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(parts)))
+            .groupBy("part").applyInArrow(lambda t: _likely(t.drop(["part"])), "key long, set long")
+            .distinct())
+
+
+def in_blocks(entries: DataFrame, *more: str) -> DataFrame:
+    """Entries of very common keys, once for every other block of lines they are to meet."""
+    own = F.pmod(F.xxhash64("set"), "blocks").cast("int")
+    return (entries.withColumn("own", own)
+            .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).where("own != other")
+            .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("key"),
+                    "set", *more))
+
+
 def _compared(table: pa.Table, percent: int) -> pa.Table:
     """The links among the lines of every key in ``table``."""
     table = table.sort_by([("key", "ascending"), ("set", "ascending")]).combine_chunks()
@@ -145,11 +220,19 @@ def _compared(table: pa.Table, percent: int) -> pa.Table:
         sets = Shingles(body.take(pa.array(at + a)), percent)
         low, high = first[g:h] - a, last[g:h] - a
         small = high - low <= SMALL
-        row = ranges(low[small], high[small])
-        after = np.repeat(high[small], (high - low)[small])
-        x, y = line[np.repeat(row, after - row - 1)], line[ranges(row + 1, after)]
+        low_small, high_small = low[small], high[small]
+        # Lines that are similar to the first one of their group are connected already.
+        x = np.repeat(low_small, high_small - low_small - 1)
+        y = ranges(low_small + 1, high_small)
+        near = sets.similar(line[x], line[y])
+        led = np.zeros(len(line), bool)
+        led[low_small] = led[y[near]] = True
+        found = [(line[x[near]], line[y[near]])]
+        x, y = pairs_within(low_small, high_small)
+        rest = ~(led[x] & led[y])
+        x, y = line[x[rest]], line[y[rest]]
         near = sets.similar(x, y)
-        found = [(x[near], y[near])]
+        found.append((x[near], y[near]))
         found += [group_links(sets, line[i:j]) for i, j in zip(low[~small], high[~small], strict=True)]
         least = least_connected(len(lines), *(np.concatenate(c) for c in zip(*found, strict=True)))
         linked = np.flatnonzero(least != np.arange(len(lines)))
@@ -159,27 +242,25 @@ def _compared(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
-def line_links(entries: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
+def line_links(entries: DataFrame, bodies: DataFrame, percent: int,
+               at_once: int | None = None) -> DataFrame:
     """``a``, ``b``: links that connect all similar lines with a common key.
 
     ``entries`` has the lines (``set``) of every ``key``, ``bodies`` the UTF-8 text of each.
+    About ``at_once`` texts are moved at a time, by default half as many as ``bodies`` has.
     """
     keys = entries.groupBy("key").agg(
         F.count("*").alias("n"), F.min("set").alias("low"), F.max("set").alias("high"),
         F.sum(F.pmod(F.xxhash64("set"), F.lit(1 << 31))).alias("total"))
     keys = (keys.groupBy("n", "low", "high", "total").agg(F.min("key").alias("key"))
             .select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("set"), "blocks").cast("int")
-    dealt = entries.join(keys, "key").select("key", "set", "blocks", own.alias("own"))
-    single = dealt.where("blocks = 1").select("key", "set")
-    crowded = (dealt.where("blocks > 1")
-               .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).where("own != other")
-               .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("key"),
-                       "set"))
-    dealt = written(single.union(crowded), "line-groups")
+    dealt = entries.join(keys, "key").select("key", "set", "blocks")
+    dealt = written(dealt.where("blocks = 1").select("key", "set")
+                    .union(in_blocks(dealt.where("blocks > 1"))), "line-groups")
     rows = dealt.count()
-    # A round moves half as many texts as there are lines, so its space does not follow the keys.
-    rounds = max(1, min(round(2 * rows / max(1, bodies.count())), rows // GROUP_ROWS))
+    # The texts move in rounds, so their space does not follow the number of keys.
+    at_once = at_once or bodies.count() / 2
+    rounds = max(1, min(round(rows / max(1, at_once)), rows // GROUP_ROWS))
     parts = max(buckets_for(entries), rows // rounds // GROUP_ROWS)
     links = None
     for i in range(rounds):
