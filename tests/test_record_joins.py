@@ -24,7 +24,11 @@ def test_records_are_never_broadcast(spark):
 
 def test_records_are_not_merged_into_few_tasks(spark):
     """However small their shuffled bytes, the records stay in the session's number of parts."""
-    pages = read_table(spark, data_dir("odd"), "object_pages")
+    pages = spark.range(1, 4).selectExpr(
+        "id DIV 9 AS run_id", "int(id DIV 9) AS class_idx", "'Prints' AS classification_name",
+        "int(id) AS page",
+        "200 AS status", "timestamp_seconds(id) AS fetched_at",
+        """'{"info": {"pages": 3}, "records": [{"id": 7}, {"id": 8}]}' AS body""")
     assert usable_records(pages).rdd.getNumPartitions() == int(
         spark.conf.get("spark.sql.shuffle.partitions"))
 
