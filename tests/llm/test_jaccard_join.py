@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
+from vitrine.llm.candidates import likely_pairs, may_link, parity_map
 from vitrine.llm.jaccard_join import jaccard_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -79,3 +81,23 @@ def test_empty_table_and_clashing_columns(documents):
     docs = documents([(1, "a b"), (1, "a b"), (2, "A B")]).selectExpr("*", "7 AS component_id")
     assert sorted(map(tuple, jaccard_components(docs).collect())) == [(1, 1, 1), (1, 1, 1),
                                                                       (2, 1, 1)]
+
+
+def test_maps_rule_out_unlike_sets_and_no_similar_one(spark):
+    """Unlike sets that share a few elements are told apart before they are moved."""
+    rng = np.random.default_rng(5)
+    for size in (1, 7, 60, 130, 900):
+        for _ in range(50):
+            x = rng.integers(0, 1 << 63, size, np.uint64)
+            y = np.concatenate([x[rng.integers(0, size // 6 + 1):],
+                                rng.integers(0, 1 << 63, rng.integers(0, size // 6 + 1), np.uint64)])
+            common = len(np.intersect1d(x, y))
+            if 100 * common >= 75 * (len(x) + len(y) - common):
+                assert may_link(parity_map(x), parity_map(y), len(x) + len(y), 75)
+    base = rng.integers(0, 1 << 63, 300, np.uint64)
+    sets = [base, base[5:], *(np.append(base[:20], rng.integers(0, 1 << 63, 280, np.uint64))
+                              for _ in range(20))]
+    maps = spark.createDataFrame([(i, len(s), bytearray(parity_map(s).tobytes()))
+                                  for i, s in enumerate(sets)], "set long, n long, map binary")
+    pairs = spark.range(len(sets)).selectExpr("0L AS a", "id AS b").where("a < b")
+    assert [tuple(r) for r in likely_pairs(pairs, maps, 75).collect()] == [(0, 1)]

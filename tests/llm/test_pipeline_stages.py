@@ -59,3 +59,9 @@ def test_near_duplicates_are_judged_by_id_and_text(spark, documents):
     kept = keep_one_of_near_duplicates(spark, documents(rows), "")
     assert sorted((r.doc_id, r.text) for r in kept.collect()) == [
         (1, first), (5, other), (7, "one text"), (8, None), (9, "")]
+
+
+def test_shortened_texts_are_worked_out_once(spark, documents):
+    """Documents left empty are dropped without a second run over all texts."""
+    left = remove_repeated_lines(spark, documents([(1, "one line of text"), (2, "one line of text")]), "")
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1

@@ -53,18 +53,54 @@ def _as_hashes(body: pa.Scalar) -> np.ndarray:
     return np.frombuffer(body.as_buffer(), np.uint64)
 
 
-def link_components(entries: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
+def link_components(entries: DataFrame, maps: DataFrame, bodies: Callable[[DataFrame], DataFrame],
+                    percent: int) -> DataFrame:
     """``node``, ``component`` of all sets that link with another one.
 
-    ``bodies`` has a ``body`` per set, its sorted hashes.
+    ``maps`` has the number of elements ``n`` and the parity ``map`` of every set in ``entries``.
+    ``bodies`` returns a ``body``, the sorted hashes, for each ``set`` of a table.
     """
     led = written(leader_pairs(entries, percent), "leader-pairs")
-    links = written(verified(led, bodies, percent), "links")
+    links = written(verified(led, maps, bodies, percent), "links")
     rest = unconnected_pairs(entries, connected_components(links), percent)
-    more = verified(rest.join(led, ["a", "b"], "left_anti"), bodies, percent)
+    more = verified(rest.join(led, ["a", "b"], "left_anti"), maps, bodies, percent)
     return connected_components(links.union(more))
 
 
+def parity_map(hashes: np.ndarray) -> np.ndarray:
+    """About a bit per element: whether an odd number of the distinct ``hashes`` falls on it.
+
+    Common elements change the maps of two sets alike, so each bit in which the maps
+    differ stands for an element that only one set has.
+    """
+    bits = max(64, 1 << (len(hashes) - 1).bit_length())
+    count = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits(count & 1 == 1).view(np.uint64)
+
+
+def may_link(x: np.ndarray, y: np.ndarray, total: int, percent: int) -> bool:
+    """Whether sets with these maps and ``total`` elements together can be similar enough."""
+    if len(x) < len(y):
+        x, y = y, x
+    while len(x) > len(y):
+        x = x[:len(x) // 2] ^ x[len(x) // 2:]
+    return (100 + percent) * int(np.bitwise_count(x ^ y).sum()) <= (100 - percent) * total
+
+
+def likely_pairs(pairs: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that their parity maps do not rule out."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            likely = [may_link(_as_hashes(x), _as_hashes(y), n, percent) for x, y, n in
+                      zip(batch.column(2), batch.column(3), batch.column(4).to_pylist(), strict=True)]
+            yield batch.select([0, 1]).filter(pa.array(likely, pa.bool_()))
+
+    x = maps.select(F.col("set").alias("a"), F.col("map").alias("x"), F.col("n").alias("nx"))
+    y = maps.select(F.col("set").alias("b"), F.col("map").alias("y"), F.col("n").alias("ny"))
+    return (pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y", F.expr("nx + ny"))
+            .mapInArrow(check, "a long, b long"))
+
+
 def packed(held: list[np.ndarray], buckets: int) -> pa.RecordBatch:
     """Entries by the bucket of their key.
 
@@ -175,10 +211,11 @@ def bit_filter(places: DataFrame) -> np.ndarray:
     return out
 
 
-def verified(pairs: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, maps: DataFrame, bodies: Callable[[DataFrame], DataFrame],
+             percent: int) -> DataFrame:
     """The pairs whose sets are similar enough, by their exact overlap.
 
-    ``bodies`` has a ``body`` per set, its sorted hashes.
+    ``maps`` and ``bodies`` are those of :func:`link_components`.
     """
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,8 +223,10 @@ def verified(pairs: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
                       for x, y in zip(batch.column(2), batch.column(3), strict=True)]
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
-    x = bodies.select(F.col("set").alias("a"), F.col("body").alias("x"))
-    y = bodies.select(F.col("set").alias("b"), F.col("body").alias("y"))
+    pairs = written(likely_pairs(pairs, maps, percent), "likely-pairs")
+    found = bodies(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct())
+    x = found.select(F.col("set").alias("a"), F.col("body").alias("x"))
+    y = found.select(F.col("set").alias("b"), F.col("body").alias("y"))
     return (pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
             .mapInArrow(check, "a long, b long"))
 

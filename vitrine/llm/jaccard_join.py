@@ -10,8 +10,9 @@ comparing all pairs:
   sketch of fixed size; any order gives the same result, a rough one only costs
   more candidates.
 * A shared shingle's positions and the set sizes bound the overlap that is still
-  possible (length and positional filters), and counts of both sets between fixed
-  hash values bound it again (suffix filter).
+  possible (length and positional filters).  Parity maps of about a bit per shingle
+  bound it again before any set is moved, and counts of both sets between fixed hash
+  values after that (suffix filter).
 * Per shared shingle, every set is first compared with one leader, the set with
   the fewest rarer shingles.  In a large group of near copies nearly all link to
   it.  Only pairs that are not yet connected are compared after that, so a group
@@ -42,6 +43,7 @@ from vitrine.llm.candidates import (
     filter_place,
     link_components,
     packed,
+    parity_map,
     shared_entries,
     with_partner,
 )
@@ -61,8 +63,9 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                          F.col(text_col).cast("string").alias("text"))
     first_pass = written(source.mapInArrow(
         lambda batches: _sets_and_counts(batches, width),
-        "id long, n_shingles long, set long, slot int, counts binary"), "shingle-sets")
-    sets = first_pass.where("slot IS NULL").select("id", "n_shingles", "set")
+        "id long, n_shingles long, set long, map binary, slot int, counts binary"), "shingle-sets")
+    known = first_pass.where("slot IS NULL")
+    sets = known.select("id", "n_shingles", "set")
     rarity = spark.sparkContext.broadcast(_rarity(first_pass.where("slot IS NOT NULL")))
 
     buckets = buckets_for(docs)
@@ -71,16 +74,20 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         "bucket int, entries binary")), "shared-shingles")
     entries = written(with_partner(entries, percent), "candidate-shingles")
 
-    involved = entries.select("set").distinct().join(
-        sets.groupBy("set").agg(F.min("id").alias("id")), "set")
-    wanted = spark.sparkContext.broadcast(bit_filter(involved.select(filter_place("id").alias("p"))))
-    bodies = written(
-        source.select(filter_place("id"), "text")
-        .mapInArrow(lambda batches: _bodies(batches, wanted.value, width),
-                          "set long, body binary")
-        .join(involved.select("set"), "set", "left_semi").dropDuplicates(["set"]), "set-bodies")
+    maps = written(entries.select("set").distinct().join(
+        known.groupBy("set").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"),
+                                 F.first("map").alias("map")), "set"), "set-maps")
 
-    roots = link_components(entries, bodies, percent)
+    def bodies(chosen: DataFrame) -> DataFrame:
+        places = maps.join(chosen, "set", "left_semi").select(filter_place("id").alias("p"))
+        wanted = spark.sparkContext.broadcast(bit_filter(places))
+        return written(
+            source.select(filter_place("id"), "text")
+            .mapInArrow(lambda batches: _bodies(batches, wanted.value, width),
+                        "set long, body binary")
+            .join(chosen, "set", "left_semi").dropDuplicates(["set"]), "set-bodies")
+
+    roots = link_components(entries, maps, bodies, percent)
     rooted = (sets.join(roots, sets["set"] == roots["node"], "left")
               .select("id", "n_shingles", F.coalesce("component", "set").alias("root")))
     least = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("least"))
@@ -98,7 +105,7 @@ def _set_id(shingles: np.ndarray) -> int:
 def _sets_and_counts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """A row per document, then the partition's shingle counts in slots."""
     counts = np.zeros(1 << SKETCH_BITS, np.uint8)
-    names = ["id", "n_shingles", "set", "slot", "counts"]
+    names = ["id", "n_shingles", "set", "map", "slot", "counts"]
     for batch in batches:
         found = [s for _, _, part in slices(from_arrow(batch.column(1)))
                  for s in shingle_sets(part, width)]
@@ -110,12 +117,13 @@ def _sets_and_counts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[
         yield pa.RecordBatch.from_arrays([
             batch.column(0), pa.array([len(s) for s in found], pa.int64()),
             pa.array([_set_id(s) if len(s) else None for s in found], pa.int64()),
+            pa.array([parity_map(s).tobytes() if len(s) else None for s in found], pa.binary()),
             pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names)
     slots = counts.reshape(1 << SLOT_BITS, -1)
     if counts.any():
         n = len(slots)
         yield pa.RecordBatch.from_arrays([
-            *[pa.nulls(n, pa.int64())] * 3, pa.array(range(n), pa.int32()),
+            *[pa.nulls(n, pa.int64())] * 3, pa.nulls(n, pa.binary()), pa.array(range(n), pa.int32()),
             pa.array([s.tobytes() for s in slots], pa.binary())], names)
 
 

@@ -213,7 +213,8 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _without(docs: DataFrame, repeats: DataFrame, text_col: str) -> DataFrame:
     """``docs`` without the lines whose numbers ``repeats`` lists."""
-    kept = F.udf(_remaining, "string", useArrow=True)
+    # Otherwise a filter on the new text would have the planner work it out twice.
+    kept = F.udf(_remaining, "string", useArrow=True).asNondeterministic()
     joined = docs.join(repeats, docs["__doc"] == repeats["doc"], "left")
     columns = [kept(docs[c], "__drop").alias(c) if c == text_col else docs[c]
                for c in docs.columns if c not in ("__doc", "removed_lines")]
