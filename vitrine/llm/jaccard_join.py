@@ -142,8 +142,9 @@ def _rarity(counts: DataFrame) -> np.ndarray:
     schema = "slot int, part int, counts binary"
     # In groups of partitions first: no task sums more than a few hundred arrays.
     parts = counts.select("slot", F.pmod(F.xxhash64("counts"), F.lit(64)).cast("int").alias("part"), "counts")
-    sums = (parts.groupBy("slot", "part").applyInArrow(add, schema)
-            .groupBy("slot", "part").applyInArrow(add, schema).collect())
+    # Written, so that the shuffled arrays leave the disk before the shingles are shuffled.
+    sums = written(parts.groupBy("slot", "part").applyInArrow(add, schema)
+                   .groupBy("slot", "part").applyInArrow(add, schema), "shingle-counts").collect()
     out = np.zeros((1 << SLOT_BITS, 1 << (SKETCH_BITS - SLOT_BITS)), np.uint8)
     for row in sums:
         total = np.frombuffer(row["counts"], np.int64)
